@@ -1,5 +1,6 @@
 """Comparison of a Spark result with the result of reference SQL in DuckDB."""
 
+import datetime as dt
 import glob
 import os
 
@@ -61,8 +62,12 @@ def _scalar(v):
         return bool(v)
     if isinstance(v, pd.Timestamp):
         return v.value // 1000
-    if hasattr(v, "isoformat") and not isinstance(v, str):
-        return str(v)
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is None:
+            v = v.replace(tzinfo=dt.timezone.utc)
+        return round(v.timestamp() * 1_000_000)
+    if isinstance(v, dt.date):
+        return round(dt.datetime(v.year, v.month, v.day, tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
     return v
 
 

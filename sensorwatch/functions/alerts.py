@@ -54,6 +54,23 @@ def alert_value(
     return F.to_json(payload, JSON_OPTIONS)
 
 
+def encode_alert_records(alerts: DataFrame, now: dt.datetime | None = None) -> DataFrame:
+    """Alert records from alerts: ``key``, JSON ``value`` and ``topic``."""
+    return alerts.select(
+        record_key(F.col("window_start")).alias("key"),
+        alert_value(
+            F.col("window_start"),
+            F.col("window_end"),
+            F.col("t_avg"),
+            F.col("h_avg"),
+            F.col("code"),
+            F.col("message"),
+            emit_time(now),
+        ).alias("value"),
+        "topic",
+    )
+
+
 def _instant(value: Column) -> Column:
     return F.try_to_timestamp(json_text(value), F.lit(ISO_INSTANT))
 

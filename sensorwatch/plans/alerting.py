@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from sensorwatch.functions import readings as rd
 from sensorwatch.functions.alerts import (
-    alert_value,
     decode_alerts,
+    encode_alert_records,
     emit_time,
     record_key,
     with_alert_lines,
@@ -174,26 +174,9 @@ def alert_record_key(spark: SparkSession, tables: str) -> DataFrame:
     return alerts.select("window_start", "code", record_key(F.col("window_start")).alias("key"))
 
 
-def encode_alerts(alerts: DataFrame, now: dt.datetime | None = None) -> DataFrame:
-    """Alert records: key, JSON value and topic."""
-    return alerts.select(
-        record_key(F.col("window_start")).alias("key"),
-        alert_value(
-            F.col("window_start"),
-            F.col("window_end"),
-            F.col("t_avg"),
-            F.col("h_avg"),
-            F.col("code"),
-            F.col("message"),
-            emit_time(now),
-        ).alias("value"),
-        "topic",
-    )
-
-
 def alert_json_encode(spark: SparkSession, tables: str) -> DataFrame:
     """Alerts as keyed wire JSON, with a fixed clock."""
-    return encode_alerts(building_alerts_batch(spark, tables), FIXED_CLOCK)
+    return encode_alert_records(building_alerts_batch(spark, tables), FIXED_CLOCK)
 
 
 def alert_records_decode(spark: SparkSession, tables: str) -> DataFrame:

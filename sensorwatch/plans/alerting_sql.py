@@ -225,3 +225,39 @@ FROM p
 """
 
 ALERT_RECORDS_DECODE_SQL = ALERTS_DECODED_SQL
+
+_ISO = "'%Y-%m-%dT%H:%M:%S.%gZ'"
+
+
+def _iso(ts: str) -> str:
+    return f"strftime({ts} AT TIME ZONE 'UTC', {_ISO})"
+
+
+def _member(name: str, value: str, text: bool = False) -> str:
+    shown = f"to_json({value})" if text else f"CAST({value} AS VARCHAR)"
+    return f"""CASE WHEN {value} IS NOT NULL THEN ',"{name}":' || {shown} ELSE '' END"""
+
+
+ALERT_JSON_ENCODE_SQL = f"""
+SELECT strftime(window_start AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') AS key,
+  '{{"window":{{"start":"' || {_iso('window_start')} || '","end":"' || {_iso('window_end')} || '"}}'
+  || {_member('t_avg', 't_avg')} || {_member('h_avg', 'h_avg')} || {_member('code', 'code')}
+  || {_member('message', 'message', text=True)}
+  || ',"timestamp":"2024-03-12T00:00:00.000Z"}}' AS value,
+  topic
+FROM ({BUILDING_ALERTS_BATCH_SQL})
+"""
+
+_LINE = f"""
+  coalesce({_iso('emitted_at')}, 'null') || ' --- ' || coalesce(message, 'null') || ' --- '
+  || coalesce(CAST(code AS VARCHAR), 'null') || ' --- TEMP: ' || coalesce(CAST(t_avg AS VARCHAR), 'null')
+  || ' --- HUM: ' || coalesce(CAST(h_avg AS VARCHAR), 'null')
+"""
+
+ALERT_TEXT_LINES_SQL = f"""
+SELECT topic, "partition", "offset", {_LINE} AS line FROM ({ALERTS_DECODED_SQL})
+"""
+
+ALERTS_WITH_LINES_SQL = f"""
+SELECT *, {_LINE} AS line FROM ({ALERTS_DECODED_SQL})
+"""

@@ -3,22 +3,27 @@
 Jobs that write tables, sink folders or stream checkpoints put them under the
 cluster's shared checkpoint folder, named by ``spark.checkpoint.dir`` (or set
 with ``SparkContext.setCheckpointDir``), so that the output survives the loss
-of any executor.  Each run takes a new sub-folder.
+of any executor.  When no checkpoint folder is set, one is made inside the
+session's warehouse folder, which is shared storage as well.  Each run takes
+a new sub-folder.
 """
 
 import uuid
 
 from pyspark.sql import SparkSession
 
+FALLBACK_FOLDER = "_sensorwatch_checkpoints"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; an error if none is set."""
+    """The session's shared checkpoint folder, set from the warehouse folder
+    if it was unset."""
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a folder shared by the cluster"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(f"{warehouse}/{FALLBACK_FOLDER}")
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 

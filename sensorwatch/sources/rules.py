@@ -31,17 +31,6 @@ def read_rules_csv(spark: SparkSession, path: str) -> DataFrame:
     return type_rules(cells)
 
 
-def write_rules_csv(cells: DataFrame, path: str) -> None:
-    """Write rule cells as one CSV file with a header; NULL as an empty cell,
-    quotes doubled, cells with commas, quotes or line breaks quoted."""
-    (
-        cells.coalesce(1)
-        .write.mode("errorifexists")
-        .options(header="true", quote='"', escape='"', nullValue="", emptyValue='""')
-        .csv(path)
-    )
-
-
 def load_rules(cells: DataFrame) -> DataFrame:
     """Typed rules from their text cells, blank bounds filled with -999."""
     return fill_bounds(type_rules(cells))

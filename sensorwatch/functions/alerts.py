@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorwatch.functions.json import json_double, json_int, json_text
+from sensorwatch.functions.json import json_double, json_int, json_text, parse_once
 from sensorwatch.functions.text import float_text, null_text
 from sensorwatch.functions.time import utc_iso_millis, utc_text
 from sensorwatch.schemas import ALERT_PAYLOAD_DDL
@@ -75,30 +75,31 @@ def _instant(value: Column) -> Column:
     return F.try_to_timestamp(json_text(value), F.lit(ISO_INSTANT))
 
 
-def decoded_alert_fields(value_text: Column) -> dict[str, Column]:
-    """Typed fields of an alert value; mistyped or missing fields are NULL."""
-    p = F.from_json(value_text, ALERT_PAYLOAD_DDL)
+def decoded_alert_fields(parsed: Column) -> dict[str, Column]:
+    """Typed fields of a parsed alert value; mistyped or missing fields are NULL."""
     return {
-        "window_start": _instant(p["window"]["start"]),
-        "window_end": _instant(p["window"]["end"]),
-        "t_avg": json_double(p["t_avg"]),
-        "h_avg": json_double(p["h_avg"]),
-        "code": json_int(p["code"]),
-        "message": json_text(p["message"]),
-        "emitted_at": _instant(p["timestamp"]),
+        "window_start": _instant(parsed["window"]["start"]),
+        "window_end": _instant(parsed["window"]["end"]),
+        "t_avg": json_double(parsed["t_avg"]),
+        "h_avg": json_double(parsed["h_avg"]),
+        "code": json_int(parsed["code"]),
+        "message": json_text(parsed["message"]),
+        "emitted_at": _instant(parsed["timestamp"]),
     }
 
 
+def with_decoded_value(df: DataFrame, keep: list) -> DataFrame:
+    """The ``keep`` columns plus the typed fields of the alert JSON in
+    ``value``; the value is parsed once."""
+    parsed = parse_once(df, F.from_json(F.col("value").cast("string"), ALERT_PAYLOAD_DDL), "_alert")
+    fields = decoded_alert_fields(F.col("_alert"))
+    return parsed.select(*keep, *[c.alias(name) for name, c in fields.items()])
+
+
 def decode_alerts(records: DataFrame) -> DataFrame:
     """Alert records with key as text and the JSON value as typed columns."""
-    fields = decoded_alert_fields(F.col("value").cast("string"))
-    return records.select(
-        "topic",
-        "partition",
-        "offset",
-        F.col("key").cast("string").alias("key"),
-        *[c.alias(name) for name, c in fields.items()],
-    )
+    keyed = records.withColumn("key", F.col("key").cast("string"))
+    return with_decoded_value(keyed, ["topic", "partition", "offset", "key"])
 
 
 def alert_line(emitted_at: Column, message: Column, code: Column, t_avg: Column, h_avg: Column) -> Column:

@@ -5,7 +5,7 @@ then keep a field only if its JSON type is the one the schema intends.  This
 keeps the distinction between ``3`` and ``"3"`` that a typed parse would blur.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _INTEGER_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
@@ -46,3 +46,13 @@ def json_text_or_number(value: Column) -> Column:
 def json_present(value: Column) -> Column:
     """True if the field exists and is not JSON ``null``."""
     return value.isNotNull() & (json_kind(value) != "VOID")
+
+
+def parse_once(df: DataFrame, parsed: Column, name: str) -> DataFrame:
+    """``df`` with ``parsed`` (e.g. a ``from_json``) computed once as column ``name``.
+
+    The parse sits in a one-row generator, which filters cannot be pushed
+    below; a filter on a parsed field therefore reads the parsed column
+    instead of parsing the text a second time.
+    """
+    return df.select("*", F.explode(F.array(parsed)).alias(name))

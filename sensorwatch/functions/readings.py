@@ -9,7 +9,7 @@ NULL, and a payload that is not a JSON object makes every field NULL.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorwatch.functions.json import json_double, json_int, json_text_or_number
+from sensorwatch.functions.json import json_text_or_number, parse_once
 from sensorwatch.functions.time import epoch_to_timestamp
 from sensorwatch.schemas import READING_COLUMNS, READING_PAYLOAD_DDL
 
@@ -37,16 +37,30 @@ def payload_fields(payload: Column) -> dict[str, Column]:
     measures are JSON integers within 32-bit range; ``epoch_seconds`` is any
     JSON number, NaN included.
     """
-    epoch = json_double(payload["timestamp"])
     return {
         "sensor_id": json_text_or_number(payload["sensor_id"]),
-        "epoch_seconds": epoch,
-        "event_time": epoch_to_timestamp(epoch),
-        "temperature": json_int(payload["temperature"]),
-        "humidity": json_int(payload["humidity"]),
+        "epoch_seconds": payload["timestamp"],
+        "temperature": payload["temperature"],
+        "humidity": payload["humidity"],
     }
 
 
+def with_payload(records: DataFrame, name: str = "_payload") -> DataFrame:
+    """Records with the parsed payload as one struct column.
+
+    The payload is parsed once; every field is then read from that column
+    instead of parsing the JSON again.
+    """
+    return parse_once(records, parse_payload(F.col("value").cast("string")), name)
+
+
+def typed_payload(records: DataFrame, keep: list, name: str = "_payload") -> DataFrame:
+    """The ``keep`` columns plus typed payload fields and ``event_time``."""
+    fields = payload_fields(F.col(name))
+    typed = with_payload(records, name).select(*keep, *[c.alias(n) for n, c in fields.items()])
+    return typed.withColumn("event_time", epoch_to_timestamp(F.col("epoch_seconds")))
+
+
 def parse_readings(records: DataFrame) -> DataFrame:
     """Typed readings, one row per record, repeats included.
 
@@ -54,32 +68,20 @@ def parse_readings(records: DataFrame) -> DataFrame:
     event_time, temperature, humidity.  The record's own timestamp becomes
     ``record_time``; the payload's epoch seconds become ``event_time``.
     """
-    payload = parse_payload(F.col("value").cast("string"))
-    fields = payload_fields(payload)
-    return records.select(
+    keep = [
         F.col("key").cast("string").alias("key"),
         "topic",
         "partition",
         "offset",
         F.col("timestamp").alias("record_time"),
-        fields["sensor_id"].alias("sensor_id"),
-        fields["event_time"].alias("event_time"),
-        fields["temperature"].alias("temperature"),
-        fields["humidity"].alias("humidity"),
-    ).select(*READING_COLUMNS)
+    ]
+    return typed_payload(records, keep).select(*READING_COLUMNS)
 
 
 def epoch_event_time(records: DataFrame) -> DataFrame:
     """The payload's epoch seconds and the event time made from them."""
-    payload = parse_payload(F.col("value").cast("string"))
-    fields = payload_fields(payload)
-    return records.select(
-        "topic",
-        "partition",
-        "offset",
-        fields["epoch_seconds"].alias("epoch_seconds"),
-        fields["event_time"].alias("event_time"),
-    )
+    typed = typed_payload(records, ["topic", "partition", "offset"])
+    return typed.select("topic", "partition", "offset", "epoch_seconds", "event_time")
 
 
 def flatten_readings(readings: DataFrame) -> DataFrame:

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorwatch.functions.json import json_int, json_present
+from sensorwatch.functions.json import json_double, json_int, json_present, parse_once
 from sensorwatch.functions.readings import payload_fields
 from sensorwatch.functions.rules import is_integer_text, strict_int
-from sensorwatch.functions.time import seconds_between, utc_hour
+from sensorwatch.functions.time import epoch_to_timestamp, seconds_between, utc_hour
 from sensorwatch.operators.windows import WINDOW_SIZE, WINDOW_SLIDE, sliding_windows
-from sensorwatch.schemas import READING_PAYLOAD_DDL, RULE_BOUND_COLUMNS, RULE_INT_COLUMNS, UNSET
+from sensorwatch.schemas import READING_VALUES_DDL, RULE_BOUND_COLUMNS, RULE_INT_COLUMNS, UNSET
 
 CORRUPT = "_corrupt_record"
 
@@ -23,10 +23,17 @@ def payload_reasons(records: DataFrame) -> DataFrame:
     parsed once.
     """
     text = F.col("value").cast("string")
-    parsed = F.from_json(
-        text, f"{READING_PAYLOAD_DDL}, {CORRUPT} STRING", {"columnNameOfCorruptRecord": CORRUPT}
+    parsed_records = parse_once(
+        records,
+        F.from_json(text, f"{READING_VALUES_DDL}, {CORRUPT} STRING", {"columnNameOfCorruptRecord": CORRUPT}),
+        "_payload",
     )
+    parsed = F.col("_payload")
     fields = payload_fields(parsed)
+    fields["epoch_seconds"] = json_double(parsed["timestamp"])
+    fields["temperature"] = json_int(parsed["temperature"])
+    fields["humidity"] = json_int(parsed["humidity"])
+    fields["event_time"] = epoch_to_timestamp(fields["epoch_seconds"])
     bad_measure = (json_present(parsed["temperature"]) & json_int(parsed["temperature"]).isNull()) | (
         json_present(parsed["humidity"]) & json_int(parsed["humidity"]).isNull()
     )
@@ -37,7 +44,7 @@ def payload_reasons(records: DataFrame) -> DataFrame:
         .when(bad_measure, F.lit("bad_measure"))
         .when(fields["temperature"].isNull() & fields["humidity"].isNull(), F.lit("no_measure"))
     )
-    return records.select(
+    return parsed_records.select(
         "topic",
         "partition",
         "offset",

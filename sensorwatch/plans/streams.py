@@ -7,7 +7,7 @@ returned DataFrame reads what the run wrote.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorwatch.functions.alerts import decode_alerts, decoded_alert_fields, encode_alert_records
+from sensorwatch.functions.alerts import decode_alerts, encode_alert_records, with_decoded_value
 from sensorwatch.functions.readings import parse_readings
 from sensorwatch.operators.upserts import merge_alerts, merge_readings, read_alert_table
 from sensorwatch.pipeline import DEFAULT_PREFIX, sensor_alerts
@@ -124,9 +124,8 @@ def topic_fan_out(spark: SparkSession, tables: str) -> DataFrame:
     column; both topics read back."""
     folder = run_folder(spark, "topic_fan_out")
     write_batch_partitions(encode_alert_records(_batch_alerts(spark, tables)), folder, 0, ("topic",))
-    fields = decoded_alert_fields(F.col("value"))
-    back = spark.read.parquet(folder)
-    return back.select("topic", "key", fields["window_start"].alias("window_start"), fields["code"].alias("code"))
+    back = with_decoded_value(spark.read.parquet(folder), ["topic", "key"])
+    return back.select("topic", "key", "window_start", "code")
 
 
 def alert_stream_sink(spark: SparkSession, tables: str) -> DataFrame:

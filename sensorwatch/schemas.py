@@ -25,11 +25,17 @@ READING_SCHEMA = T.StructType(
     ]
 )
 
-# The payload as it is parsed: every field kept as a JSON value, so that its
-# JSON type can be checked before it is typed (a string "3" is not a number).
-READING_PAYLOAD_DDL = (
-    "timestamp VARIANT, sensor_id VARIANT, temperature VARIANT, humidity VARIANT"
-)
+# The payload as it is parsed.  Measures take only JSON integers within
+# 32-bit range and the time only JSON numbers (NaN included); any other
+# value of those fields reads as NULL while the rest of the payload
+# survives.  ``sensor_id`` is kept as a JSON value so that its JSON type can
+# be checked: strings and numbers are ids, other JSON values are not.
+READING_PAYLOAD_DDL = "timestamp DOUBLE, sensor_id VARIANT, temperature INT, humidity INT"
+
+# The payload with every field kept as a JSON value, for telling a missing
+# or null measure from one of the wrong JSON type; no field can fail to
+# convert, so only text that is not a JSON object marks the record corrupt.
+READING_VALUES_DDL = "timestamp VARIANT, sensor_id VARIANT, temperature VARIANT, humidity VARIANT"
 
 # Typed readings, the output of record parsing.
 READING_COLUMNS = [

@@ -20,6 +20,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least the cluster's default parallelism.
+
+    A small input stored as one Parquet row group is read by a single task,
+    which would then parse every JSON payload alone.  Large inputs already
+    have at least that many splits and are returned unchanged.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def read_records(spark: SparkSession, folder: str, name: str = SENSOR_RECORDS) -> DataFrame:
     """Records of a topic, in the source's seven columns."""
-    return read_table(spark, folder, name).select(*RECORD_SCHEMA.fieldNames())
+    return spread(read_table(spark, folder, name).select(*RECORD_SCHEMA.fieldNames()))

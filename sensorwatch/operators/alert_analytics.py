@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from sensorwatch.functions.time import seconds_between, utc_date
 from sensorwatch.operators.matching import match_rules
+from sensorwatch.session import checkpoint_root
 
 WINDOW_SLIDE_SECONDS = 30
 WINDOW_SIZE_SECONDS = 60
@@ -58,8 +59,11 @@ def emit_lag(decoded: DataFrame) -> DataFrame:
 def rule_hit_rates(averages: DataFrame, routed: DataFrame) -> DataFrame:
     """For each (code, message, topic) of the routed active rules: distinct
     windows matching at least one of its rule rows, and their share of all
-    windows.  Conditions without a match report 0."""
+    windows.  Conditions without a match report 0.  The window means are
+    checkpointed first, so the readings behind them are read once."""
     keys = ["code", "message", "topic"]
+    checkpoint_root(averages.sparkSession)
+    averages = averages.checkpoint(eager=True)
     conditions = routed.select(*keys).distinct()
     matched = match_rules(averages, routed)
     hits = matched.select(*keys, "window_start").distinct().groupBy(*keys).agg(

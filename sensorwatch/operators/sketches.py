@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorwatch.functions.time import utc_hour
+from sensorwatch.session import checkpoint_root
 
 # Relative standard deviation of the distinct-count sketch: 5% is five of
 # these, so estimates fall within it in practice.
@@ -39,12 +40,16 @@ def temperature_quantiles_hourly(readings: DataFrame, accuracy: int = QUANTILE_A
 def heavy_hitters(readings: DataFrame, share: float = 0.01) -> DataFrame:
     """Sensor ids holding at least ``share`` of all readings with a sensor id.
 
-    Counts are exact: one aggregation with partial combining per task, and the
-    total is a scalar subquery over the same per-sensor counts.
+    Counts are exact: one pass over the readings aggregates per sensor with
+    partial combining per task.  The per-sensor counts (one row per sensor)
+    are checkpointed, and the total is taken from them, so the readings are
+    read once.
     """
     counts = readings.where(F.col("sensor_id").isNotNull()).groupBy("sensor_id").agg(
         F.count(F.lit(1)).alias("n")
     )
+    checkpoint_root(readings.sparkSession)
+    counts = counts.checkpoint(eager=True)
     total = counts.select(F.sum("n")).scalar()
     return counts.where(F.col("n") >= F.lit(share) * total).select(
         "sensor_id", F.col("n").cast("double").alias("readings_estimate")

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the batch jobs of the alert chain.
+"""SQL statements (DuckDB dialect) for the batch jobs of the alert chain.
 
 Each constant states in plain SQL what the job of the same name returns, over
 views named after the tables.  The test suite runs both and compares them.

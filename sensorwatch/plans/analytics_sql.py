@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the analytics jobs.
+"""SQL statements (DuckDB dialect) for the analytics jobs.
 
 The per-sensor sequence jobs are stated here the direct way, with window
 functions over each sensor's whole history; the jobs themselves compute the

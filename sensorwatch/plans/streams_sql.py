@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the stream, sink and merge jobs whose
+"""SQL statements (DuckDB dialect) for the stream, sink and merge jobs whose
 result does not depend on the run's clock or random keys."""
 
 from sensorwatch.plans.alerting_sql import (

@@ -1,4 +1,4 @@
-"""Comparison of a Spark result with the result of reference SQL in DuckDB."""
+"""Comparison of a Spark result with the result of a SQL statement run in DuckDB."""
 
 import datetime as dt
 import glob

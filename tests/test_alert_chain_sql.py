@@ -1,4 +1,4 @@
-"""Batch jobs of the alert chain against their reference SQL."""
+"""Batch jobs of the alert chain against their SQL statements."""
 
 import pytest
 

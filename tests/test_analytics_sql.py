@@ -1,4 +1,4 @@
-"""Analytics jobs against their reference SQL."""
+"""Analytics jobs against their SQL statements."""
 
 import pytest
 

@@ -17,6 +17,7 @@ from sensorwatch.sources.rules import load_rules
 from sensorwatch.sources.streams import (
     await_all,
     read_file_stream,
+    read_table_stream,
     write_batch_partitions,
     write_each_batch,
     write_parquet_stream,
@@ -40,7 +41,7 @@ def _rules(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _record_stream(spark: SparkSession, tables: str, table: str = SENSOR_RECORDS) -> DataFrame:
-    return read_file_stream(spark, tables, f"{table}.parquet")
+    return read_table_stream(spark, tables, table)
 
 
 def run_alert_stream(
@@ -49,14 +50,18 @@ def run_alert_stream(
     rules: DataFrame,
     folder: str,
     mode: str = "update",
-    file_pattern: str | None = f"{SENSOR_RECORDS}.parquet",
+    table: str | None = SENSOR_RECORDS,
 ) -> None:
-    """One run of the folder alert job over the record files of ``source``
+    """One run of the folder alert job over the records of table ``table``
+    in ``source`` (or every record file of ``source`` when ``table`` is None)
     until it has drained what is there; output and checkpoint under ``folder``.
 
     Run again with the same ``folder`` it resumes after the last processed
     file and restores the window state."""
-    stream = read_file_stream(spark, source, file_pattern)
+    if table is None:
+        stream = read_file_stream(spark, source)
+    else:
+        stream = read_table_stream(spark, source, table)
     query = jobs.start_folder_alert_job(stream, rules, f"{folder}/out", f"{folder}/checkpoint", mode=mode)
     await_all([query])
 

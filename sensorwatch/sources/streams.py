@@ -76,17 +76,26 @@ def read_file_stream(
     return reader.parquet(folder).select(*RECORD_SCHEMA.fieldNames())
 
 
-def topic_stream(
-    spark: SparkSession,
-    folder: str,
-    topics: Sequence[str],
-    table: str | None = None,
-    max_files_per_trigger: int | None = None,
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """True if ``path`` is a folder (for instance a table of part files)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hadoop_path).isDirectory()
+
+
+def read_table_stream(
+    spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Records of the given topics from a folder of record files."""
-    pattern = f"{table}.parquet" if table else None
-    records = read_file_stream(spark, folder, pattern, max_files_per_trigger)
-    return records.where(F.col("topic").isin(list(topics)))
+    """Records of table ``table`` in ``folder`` as a stream.
+
+    A table stored as a folder of part files is streamed from that folder; a
+    table stored as one file is picked by name from ``folder``.
+    """
+    path = f"{folder.rstrip('/')}/{table}.parquet"
+    if is_directory(spark, path):
+        return read_file_stream(spark, path, None, max_files_per_trigger)
+    return read_file_stream(spark, folder, f"{table}.parquet", max_files_per_trigger)
 
 
 def as_record_columns(df: DataFrame) -> DataFrame:

@@ -19,7 +19,6 @@ from sensorwatch.sources.streams import (
     read_file_stream,
     read_table_stream,
     write_batch_partitions,
-    write_each_batch,
     write_parquet_stream,
 )
 from sensorwatch.sources.tables import (

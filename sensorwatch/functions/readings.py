@@ -26,7 +26,7 @@ def decode_records(records: DataFrame) -> DataFrame:
 
 
 def parse_payload(value: Column) -> Column:
-    """Parse a reading payload into a struct of JSON values (never an error)."""
+    """Parse a reading payload into its typed struct (never an error)."""
     return F.from_json(value, READING_PAYLOAD_DDL)
 
 

@@ -31,9 +31,13 @@ def kafka_options(
     starting_offsets: str | None = "earliest",
     max_offsets_per_trigger: int | None = None,
     extra: Mapping[str, str] | None = None,
+    min_partitions: int | None = None,
 ) -> dict[str, str]:
     """Options of Spark's Kafka source or sink.
 
+    ``min_partitions`` splits busy topic partitions into more Spark tasks, so
+    that parsing JSON payloads is not limited to one task per topic partition.
+
     ``extra`` carries the caller's security settings, for instance
     ``{"kafka.security.protocol": ..., "kafka.sasl.mechanism": ...,
     "kafka.sasl.jaas.config": ...}``; nothing is assumed or hard-coded.
@@ -46,6 +50,8 @@ def kafka_options(
         opts["startingOffsets"] = starting_offsets
     if max_offsets_per_trigger:
         opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    if min_partitions:
+        opts["minPartitions"] = str(min_partitions)
     opts.update(dict(extra or {}))
     return opts
 

@@ -56,6 +56,12 @@ def redelivered_records_dedup(spark: SparkSession, tables: str) -> DataFrame:
     return quality.redelivered_records_dedup(read_records(spark, tables))
 
 
+def alert_redeliveries_dedup(spark: SparkSession, tables: str) -> DataFrame:
+    """Captured alert records with exact redeliveries (same key and value)
+    collapsed; update-mode repeats with new means stay separate."""
+    return quality.redelivered_records_dedup(read_records(spark, tables, ALERT_RECORDS))
+
+
 def out_of_range_readings(spark: SparkSession, tables: str) -> DataFrame:
     """Readings outside humidity 0 to 100 or temperature -40 to 85."""
     return quality.out_of_range_readings(_readings(spark, tables))

@@ -49,17 +49,23 @@ WITH r AS (
 SELECT topic, "partition", "offset", key, value, reason FROM c WHERE reason IS NOT NULL
 """
 
-REDELIVERED_RECORDS_DEDUP_SQL = """
+def _redeliveries_sql(table: str) -> str:
+    return f"""
 SELECT topic, "partition", "offset", key, value, "timestamp", copies FROM (
   SELECT *, row_number() OVER w AS rn, count(*) OVER (PARTITION BY key, value) AS copies
-  FROM sensor_records WHERE key IS NOT NULL
+  FROM {table} WHERE key IS NOT NULL
   WINDOW w AS (PARTITION BY key, value ORDER BY "timestamp", "partition", "offset")
 ) WHERE rn = 1
 UNION ALL
 SELECT topic, "partition", "offset", key, value, "timestamp", 1 AS copies
-FROM sensor_records WHERE key IS NULL
+FROM {table} WHERE key IS NULL
 """
 
+
+REDELIVERED_RECORDS_DEDUP_SQL = _redeliveries_sql("sensor_records")
+
+ALERT_REDELIVERIES_DEDUP_SQL = _redeliveries_sql("alert_records")
+
 OUT_OF_RANGE_READINGS_SQL = f"""
 SELECT topic, "partition", "offset", sensor_id, event_time, temperature, humidity
 FROM ({READINGS_SQL})

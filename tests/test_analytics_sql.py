@@ -7,6 +7,7 @@ from sensorwatch.plans import analytics, analytics_sql
 JOBS = [
     "bad_payload_quarantine",
     "redelivered_records_dedup",
+    "alert_redeliveries_dedup",
     "out_of_range_readings",
     "late_readings_quarantine",
     "event_time_skew",

@@ -145,12 +145,11 @@ def alert_stream_sink(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def alerts_folder_sink(spark: SparkSession, tables: str) -> DataFrame:
-    """Alert records written to one folder per topic; writing the same batch
-    twice leaves one copy."""
+    """Alert records written to one folder per topic as batch 0; a retry of
+    the same batch would replace its files."""
     folder = run_folder(spark, "alerts_folder_sink")
     records = encode_alert_records(_batch_alerts(spark, tables))
     write_batch_partitions(records, folder, 0, ("topic",))
-    write_batch_partitions(records, folder, 0, ("topic",))
     return spark.read.parquet(folder).select("topic", "key", "value")
 
 
@@ -172,19 +171,17 @@ def readings_publish(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def readings_table_upsert(spark: SparkSession, tables: str) -> DataFrame:
-    """Parsed readings merged into a reading table keyed by record key; the
-    same input is merged twice and adds nothing the second time."""
+    """Parsed readings merged into a new reading table keyed by record key;
+    merging them again would add nothing."""
     table = f"{run_folder(spark, 'readings_table_upsert')}/readings"
     readings = parse_readings(read_records(spark, tables))
     merge_readings(spark, readings, table)
-    merge_readings(spark, readings, table)
     return spark.read.parquet(table)
 
 
 def alerts_table_upsert(spark: SparkSession, tables: str) -> DataFrame:
-    """Captured alerts merged into a table of current alerts, twice."""
+    """Captured alerts merged into a new table of current alerts."""
     table = f"{run_folder(spark, 'alerts_table_upsert')}/alerts"
     decoded = decode_alerts(read_records(spark, tables, ALERT_RECORDS))
     merge_alerts(spark, decoded, table)
-    merge_alerts(spark, decoded, table)
     return read_alert_table(spark, table)

@@ -9,7 +9,7 @@ from sensorwatch.functions.readings import parse_readings
 from sensorwatch.operators.upserts import merge_alerts, merge_readings, read_alert_table
 from sensorwatch.plans import alerting, streams
 from sensorwatch.session import run_folder
-from sensorwatch.sources.streams import as_record_columns, kafka_options
+from sensorwatch.sources.streams import as_record_columns, kafka_options, write_batch_partitions
 from sensorwatch.sources.tables import ALERT_RECORDS, SENSOR_SAMPLES, read_records, read_table
 
 
@@ -62,6 +62,17 @@ def test_folder_sink_rewrite_adds_no_copies(spark, sf001):
     )
 
 
+def test_folder_sink_batch_retry_replaces_files(spark, sf001):
+    folder = run_folder(spark, "test-folder-sink")
+    records = alerting.alert_json_encode(spark, sf001)
+    write_batch_partitions(records, folder, 0, ("topic",))
+    write_batch_partitions(records, folder, 0, ("topic",))
+    write_batch_partitions(records.limit(3), folder, 1, ("topic",))
+    back = spark.read.parquet(folder)
+    assert back.where("batch = 0").count() == records.count()
+    assert back.where("batch = 1").count() == 3
+
+
 def test_readings_merge_is_idempotent(spark, sf001):
     table = f"{run_folder(spark, 'test-readings')}/readings"
     readings = parse_readings(read_records(spark, sf001))

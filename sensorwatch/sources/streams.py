@@ -96,12 +96,14 @@ def read_table_stream(
     """Records of table ``table`` in ``folder`` as a stream.
 
     A table stored as a folder of part files is streamed from that folder; a
-    table stored as one file is picked by name from ``folder``.
+    table stored as one file is picked by name from ``folder`` and, since one
+    task would read all of it, spread over the default parallelism.
     """
     path = f"{folder.rstrip('/')}/{table}.parquet"
     if is_directory(spark, path):
         return read_file_stream(spark, path, None, max_files_per_trigger)
-    return read_file_stream(spark, folder, f"{table}.parquet", max_files_per_trigger)
+    records = read_file_stream(spark, folder, f"{table}.parquet", max_files_per_trigger)
+    return records.repartition(spark.sparkContext.defaultParallelism)
 
 
 def as_record_columns(df: DataFrame) -> DataFrame:

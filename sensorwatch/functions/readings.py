@@ -9,7 +9,7 @@ NULL, and a payload that is not a JSON object makes every field NULL.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorwatch.functions.json import json_text_or_number, parse_once
+from sensorwatch.functions.json import json_double, json_text_or_number, parse_once
 from sensorwatch.functions.time import epoch_to_timestamp
 from sensorwatch.schemas import READING_COLUMNS, READING_PAYLOAD_DDL
 
@@ -79,9 +79,14 @@ def parse_readings(records: DataFrame) -> DataFrame:
 
 
 def epoch_event_time(records: DataFrame) -> DataFrame:
-    """The payload's epoch seconds and the event time made from them."""
-    typed = typed_payload(records, ["topic", "partition", "offset"])
-    return typed.select("topic", "partition", "offset", "epoch_seconds", "event_time")
+    """The payload's epoch seconds and the event time made from them.
+
+    Here the time is read as a JSON value first, so that only a JSON number
+    counts: a quoted ``"NaN"`` gives NULL seconds, an unquoted NaN stays NaN.
+    """
+    parsed = parse_once(records, F.from_json(F.col("value").cast("string"), "timestamp VARIANT"), "_payload")
+    seconds = parsed.select("topic", "partition", "offset", json_double(F.col("_payload.timestamp")).alias("epoch_seconds"))
+    return seconds.withColumn("event_time", epoch_to_timestamp(F.col("epoch_seconds")))
 
 
 def flatten_readings(readings: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorwatch.functions.alerts import decode_alerts, encode_alert_records, with_alert_lines
-from sensorwatch.functions.readings import parse_readings
+from sensorwatch.functions.readings import epoch_event_time, parse_readings
 from sensorwatch.operators.quality import bad_payloads
 from sensorwatch.operators.windows import window_averages
 from sensorwatch.pipeline import sensor_alerts
@@ -179,3 +179,12 @@ def test_decode_round_trip_keeps_fields(spark):
     back = {(r.window_start, r.window_end, r.t_avg, r.h_avg, r.code, r.message, r.topic) for r in decoded.collect()}
     original = {(r.window_start, r.window_end, r.t_avg, r.h_avg, r.code, r.message, r.topic) for r in alerts.collect()}
     assert back == original
+
+
+def test_epoch_seconds_only_from_json_numbers(spark):
+    values = ['{"timestamp": "NaN"}', '{"timestamp": NaN}', '{"timestamp": 1704067200.75}', '{"timestamp": "1704067200"}']
+    rows = {r.offset: r for r in epoch_event_time(records_frame(spark, values)).collect()}
+    assert rows[0].epoch_seconds is None and rows[0].event_time is None
+    assert rows[1].epoch_seconds != rows[1].epoch_seconds and rows[1].event_time is None
+    assert rows[2].epoch_seconds == 1704067200.75 and rows[2].event_time == _at(0)
+    assert rows[3].epoch_seconds is None

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorwatch.functions.json import json_double, json_int, json_present, parse_once
-from sensorwatch.functions.readings import payload_fields
 from sensorwatch.functions.rules import is_integer_text, strict_int
 from sensorwatch.functions.time import epoch_to_timestamp, seconds_between, utc_hour
 from sensorwatch.operators.windows import WINDOW_SIZE, WINDOW_SLIDE, sliding_windows
@@ -29,20 +28,18 @@ def payload_reasons(records: DataFrame) -> DataFrame:
         "_payload",
     )
     parsed = F.col("_payload")
-    fields = payload_fields(parsed)
-    fields["epoch_seconds"] = json_double(parsed["timestamp"])
-    fields["temperature"] = json_int(parsed["temperature"])
-    fields["humidity"] = json_int(parsed["humidity"])
-    fields["event_time"] = epoch_to_timestamp(fields["epoch_seconds"])
-    bad_measure = (json_present(parsed["temperature"]) & json_int(parsed["temperature"]).isNull()) | (
-        json_present(parsed["humidity"]) & json_int(parsed["humidity"]).isNull()
+    event_time = epoch_to_timestamp(json_double(parsed["timestamp"]))
+    temperature = json_int(parsed["temperature"])
+    humidity = json_int(parsed["humidity"])
+    bad_measure = (json_present(parsed["temperature"]) & temperature.isNull()) | (
+        json_present(parsed["humidity"]) & humidity.isNull()
     )
     reason = (
         F.when(F.col("value").isNull() | (F.length("value") == 0), F.lit("empty"))
         .when(parsed.isNull() | parsed[CORRUPT].isNotNull(), F.lit("malformed"))
-        .when(fields["event_time"].isNull(), F.lit("bad_time"))
+        .when(event_time.isNull(), F.lit("bad_time"))
         .when(bad_measure, F.lit("bad_measure"))
-        .when(fields["temperature"].isNull() & fields["humidity"].isNull(), F.lit("no_measure"))
+        .when(temperature.isNull() & humidity.isNull(), F.lit("no_measure"))
     )
     return parsed_records.select(
         "topic",

@@ -15,26 +15,13 @@ from pyspark.sql import functions as F
 
 from sensorwatch.functions.rules import in_range, rule_matches
 
+# Largest rule table that is broadcast: 100,000 rules of about 100 bytes
+# make a 10 MB broadcast.
 BROADCAST_LIMIT = 100_000
 
-RULE_FIELDS = [
-    "id",
-    "humidity_min",
-    "humidity_max",
-    "temperature_min",
-    "temperature_max",
-    "code",
-    "message",
-    "uses_humidity",
-    "uses_temperature",
-]
-
-
 def range_filter(windows: DataFrame, column: str, lo: float | None, hi: float | None) -> DataFrame:
     """Windows whose mean ``column`` lies in ``[lo, hi]``; NULL means drop out."""
-    lo_c = F.lit(lo) if lo is not None else F.lit(None)
-    hi_c = F.lit(hi) if hi is not None else F.lit(None)
-    return windows.where(in_range(F.col(column), lo_c, hi_c))
+    return windows.where(in_range(F.col(column), F.lit(lo), F.lit(hi)))
 
 
 def humidity_range_filter(windows: DataFrame, lo: float = 60, hi: float = 100) -> DataFrame:

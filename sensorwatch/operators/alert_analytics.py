@@ -23,14 +23,16 @@ def episodes(
     alerts: DataFrame,
     slide_seconds: int = WINDOW_SLIDE_SECONDS,
     size_seconds: int = WINDOW_SIZE_SECONDS,
+    by: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Runs of windows ``slide_seconds`` apart per (topic, code, message).
+    """Runs of windows ``slide_seconds`` apart per (``by``..., topic, code,
+    message), e.g. ``by=("sensor_id",)`` for episodes per sensor.
 
     A condition has at most one window per slide, so the windows ordered per
     condition are bounded by the time span.  Starts exactly one slide apart
     share ``start / slide - rank``, which names the episode.
     """
-    keys = ["topic", "code", "message"]
+    keys = [*by, "topic", "code", "message"]
     distinct = alerts.select(*keys, "window_start").distinct()
     w = Window.partitionBy(*keys).orderBy("window_start")
     step = F.unix_seconds(F.col("window_start")) / F.lit(slide_seconds)

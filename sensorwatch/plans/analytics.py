@@ -6,7 +6,7 @@ from sensorwatch.functions.alerts import decode_alerts
 from sensorwatch.functions.readings import parse_readings
 from sensorwatch.operators import alert_analytics, quality, sensors, sketches
 from sensorwatch.operators.windows import window_averages
-from sensorwatch.pipeline import DEFAULT_PREFIX, routed_rules, sensor_alerts
+from sensorwatch.pipeline import DEFAULT_PREFIX, readings_alerts, routed_rules, sensor_alerts
 from sensorwatch.session import run_folder
 from sensorwatch.sources.sinks import quarantine
 from sensorwatch.sources.rules import load_rules
@@ -151,6 +151,14 @@ def alert_episodes(spark: SparkSession, tables: str) -> DataFrame:
     return alert_analytics.episodes(_batch_alerts(spark, tables))
 
 
+def sensor_alert_episodes(spark: SparkSession, tables: str) -> DataFrame:
+    """Per sensor, consecutive windows in which it keeps matching one alert
+    condition, merged into episodes."""
+    rules = load_rules(read_table(spark, tables, ALERT_RULES))
+    alerts = readings_alerts(_readings(spark, tables), rules, DEFAULT_PREFIX, keys=("sensor_id",))
+    return alert_analytics.episodes(alerts, by=("sensor_id",))
+
+
 def alert_emit_lag(spark: SparkSession, tables: str) -> DataFrame:
     """Seconds from window end to emission of captured alerts."""
     return alert_analytics.emit_lag(_decoded_alerts(spark, tables))

@@ -8,6 +8,7 @@ same results in two levels so that no sensor lands in one task.
 from sensorwatch.plans.alerting_sql import (
     ALERTS_DECODED_SQL,
     BUILDING_ALERTS_BATCH_SQL,
+    SENSOR_WINDOW_ALERTS_SQL,
     READINGS_SQL,
     RULES_ACTIVE_SQL,
     RULES_TYPED_SQL,
@@ -227,6 +228,18 @@ SELECT topic, code, message, min(window_start) AS episode_start,
 FROM e GROUP BY topic, code, message, episode
 """
 
+SENSOR_ALERT_EPISODES_SQL = f"""
+WITH d AS (SELECT DISTINCT sensor_id, topic, code, message, window_start FROM ({SENSOR_WINDOW_ALERTS_SQL})),
+e AS (
+  SELECT *, epoch(window_start) / 30 - row_number() OVER (
+           PARTITION BY sensor_id, topic, code, message ORDER BY window_start) AS episode
+  FROM d
+)
+SELECT sensor_id, topic, code, message, min(window_start) AS episode_start,
+       max(window_start) + INTERVAL 60 SECOND AS episode_end, count(*) AS windows
+FROM e GROUP BY sensor_id, topic, code, message, episode
+"""
+
 ALERT_EMIT_LAG_SQL = f"""
 SELECT topic, code, count(*) AS records, min(lag) AS min_lag, max(lag) AS max_lag, avg(lag) AS mean_lag
 FROM (SELECT topic, code, (epoch_us(emitted_at) - epoch_us(window_end)) / 1000000.0 AS lag FROM ({ALERTS_DECODED_SQL})

@@ -23,6 +23,7 @@ JOBS = [
     "heavy_hitter_sensors",
     "alert_counts_daily",
     "alert_episodes",
+    "sensor_alert_episodes",
     "alert_emit_lag",
     "rule_hit_rates",
     "alert_topic_mismatch",

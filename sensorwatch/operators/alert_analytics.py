@@ -23,16 +23,16 @@ def episodes(
     alerts: DataFrame,
     slide_seconds: int = WINDOW_SLIDE_SECONDS,
     size_seconds: int = WINDOW_SIZE_SECONDS,
-    by: tuple[str, ...] = (),
+    keys: tuple[str, ...] = ("topic", "code", "message"),
 ) -> DataFrame:
-    """Runs of windows ``slide_seconds`` apart per (``by``..., topic, code,
-    message), e.g. ``by=("sensor_id",)`` for episodes per sensor.
+    """Runs of windows ``slide_seconds`` apart per ``keys`` (an alert
+    condition, optionally with a sensor).
 
     A condition has at most one window per slide, so the windows ordered per
     condition are bounded by the time span.  Starts exactly one slide apart
     share ``start / slide - rank``, which names the episode.
     """
-    keys = [*by, "topic", "code", "message"]
+    keys = list(keys)
     distinct = alerts.select(*keys, "window_start").distinct()
     w = Window.partitionBy(*keys).orderBy("window_start")
     step = F.unix_seconds(F.col("window_start")) / F.lit(slide_seconds)
@@ -46,6 +46,39 @@ def episodes(
     return grouped.select(*keys, "episode_start", end.alias("episode_end"), "windows")
 
 
+CONDITION = ["topic", "code", "message"]
+
+
+def numbered_conditions(routed: DataFrame) -> DataFrame:
+    """Distinct alert conditions (topic, code, message) of the routed rules,
+    each with a small integer ``condition``.
+
+    The rule table is small and bounded by the broadcast check, so numbering
+    it in one ordered pass is cheap.
+    """
+    conditions = routed.select(*CONDITION).distinct()
+    return conditions.withColumn("condition", F.dense_rank().over(Window.orderBy(*CONDITION)))
+
+
+def with_condition(routed: DataFrame, conditions: DataFrame) -> DataFrame:
+    """Routed rules with their condition number; NULL codes and messages match."""
+    numbers = conditions.select(*[F.col(c).alias(f"_n_{c}") for c in CONDITION], "condition")
+    same = [F.col(c).eqNullSafe(F.col(f"_n_{c}")) for c in CONDITION]
+    joined = routed.join(F.broadcast(numbers), same, "inner")
+    return joined.drop(*[f"_n_{c}" for c in CONDITION])
+
+
+def condition_episodes(
+    matched: DataFrame, conditions: DataFrame, by: tuple[str, ...] = ()
+) -> DataFrame:
+    """Episodes of matches that carry a condition number, per ``by`` columns;
+    the condition's topic, code and message are joined back at the end so
+    the long texts never travel through the shuffles."""
+    runs = episodes(matched, keys=(*by, "condition"))
+    named = runs.join(F.broadcast(conditions), "condition", "inner")
+    return named.select(*by, *CONDITION, "episode_start", "episode_end", "windows")
+
+
 def emit_lag(decoded: DataFrame) -> DataFrame:
     """Seconds from window end to emission, per alert topic and code."""
     timed = decoded.where(F.col("window_end").isNotNull() & F.col("emitted_at").isNotNull())

@@ -6,7 +6,8 @@ from sensorwatch.functions.alerts import decode_alerts
 from sensorwatch.functions.readings import parse_readings
 from sensorwatch.operators import alert_analytics, quality, sensors, sketches
 from sensorwatch.operators.windows import window_averages
-from sensorwatch.pipeline import DEFAULT_PREFIX, readings_alerts, routed_rules, sensor_alerts
+from sensorwatch.operators.matching import match_rules
+from sensorwatch.pipeline import DEFAULT_PREFIX, routed_rules, sensor_alerts
 from sensorwatch.session import run_folder
 from sensorwatch.sources.sinks import quarantine
 from sensorwatch.sources.rules import load_rules
@@ -146,17 +147,23 @@ def alert_counts_daily(spark: SparkSession, tables: str) -> DataFrame:
     return alert_analytics.daily_counts(_batch_alerts(spark, tables))
 
 
+def _condition_episodes(spark: SparkSession, tables: str, by: tuple[str, ...]) -> DataFrame:
+    routed = _routed(spark, tables)
+    conditions = alert_analytics.numbered_conditions(routed)
+    averages = window_averages(_readings(spark, tables), keys=by)
+    matched = match_rules(averages, alert_analytics.with_condition(routed, conditions))
+    return alert_analytics.condition_episodes(matched, conditions, by)
+
+
 def alert_episodes(spark: SparkSession, tables: str) -> DataFrame:
-    """Consecutive alert windows merged into episodes."""
-    return alert_analytics.episodes(_batch_alerts(spark, tables))
+    """Consecutive alert windows of each alert condition merged into episodes."""
+    return _condition_episodes(spark, tables, ())
 
 
 def sensor_alert_episodes(spark: SparkSession, tables: str) -> DataFrame:
     """Per sensor, consecutive windows in which it keeps matching one alert
     condition, merged into episodes."""
-    rules = load_rules(read_table(spark, tables, ALERT_RULES))
-    alerts = readings_alerts(_readings(spark, tables), rules, DEFAULT_PREFIX, keys=("sensor_id",))
-    return alert_analytics.episodes(alerts, by=("sensor_id",))
+    return _condition_episodes(spark, tables, ("sensor_id",))
 
 
 def alert_emit_lag(spark: SparkSession, tables: str) -> DataFrame:

@@ -95,20 +95,20 @@ def rule_hit_rates(averages: DataFrame, routed: DataFrame) -> DataFrame:
     """For each (code, message, topic) of the routed active rules: distinct
     windows matching at least one of its rule rows, and their share of all
     windows.  Conditions without a match report 0.  The window means are
-    checkpointed first, so the readings behind them are read once."""
-    keys = ["code", "message", "topic"]
+    checkpointed first, so the readings behind them are read once, and
+    matches are counted by condition number, not by rule text."""
     checkpoint_root(averages.sparkSession)
     averages = averages.checkpoint(eager=True)
-    conditions = routed.select(*keys).distinct()
-    matched = match_rules(averages, routed)
-    hits = matched.select(*keys, "window_start").distinct().groupBy(*keys).agg(
+    conditions = numbered_conditions(routed)
+    matched = match_rules(averages, with_condition(routed, conditions))
+    hits = matched.select("condition", "window_start").distinct().groupBy("condition").agg(
         F.count(F.lit(1)).alias("matched")
     )
     total = averages.select(F.count(F.lit(1))).scalar()
-    joined = conditions.join(hits, [conditions[k].eqNullSafe(hits[k]) for k in keys], "left").select(
-        *[conditions[k] for k in keys], F.coalesce(hits["matched"], F.lit(0)).cast("long").alias("matched")
+    joined = conditions.join(hits, "condition", "left").select(
+        *CONDITION, F.coalesce(F.col("matched"), F.lit(0)).cast("long").alias("matched")
     )
-    return joined.withColumn("share", F.col("matched") / total)
+    return joined.select("code", "message", "topic", "matched", (F.col("matched") / total).alias("share"))
 
 
 def topic_mismatches(decoded: DataFrame, routed: DataFrame) -> DataFrame:

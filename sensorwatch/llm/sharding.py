@@ -67,14 +67,17 @@ def _turn(moving: DataFrame, links: DataFrame, fixed: list[int], shards: int, tu
     )
     asked = seated.select("id", "hub", "shard").join(wishes, ["hub", "shard"]).groupBy("id", "shard").agg(F.max("wish").alias("wish"))
     asked = stored(asked.select("id", "shard", "wish.*"), "shard-asked")
+    small = F.col("members") <= quota / 100
+    coming = asked.where("asks").select(F.col("target").alias("shard"), small.alias("small"))
+    few, many = _sizes(coming.where("small"), shards), _sizes(coming.where("NOT small"), shards)
     leaving = _sizes(asked.where("asks"), shards)
-    coming = _sizes(asked.where("asks").select(F.col("target").alias("shard")), shards)
     room = [max(0.0, quota - n + out) for n, out in zip(sizes, leaving)]
-    admitted = [min(1.0, r / c) if c else 1.0 for r, c in zip(room, coming)]
-    # small hubs move as a whole; the members of a large one are admitted one by one
-    unit = F.when(F.col("members") <= quota / 100, F.xxhash64("hub", F.lit(turn))).otherwise(F.xxhash64("id", F.lit(turn)))
-    lot = F.pmod(unit, F.lit(1 << 20)) / F.lit(float(1 << 20))
-    moves = F.col("asks") & (lot < _pick(admitted, F.coalesce("target", "shard")))
+    # small hubs go first and move as a whole; the members of large ones share what is left
+    first = [min(1.0, r / n) if n else 1.0 for r, n in zip(room, few)]
+    rest = [min(1.0, max(0.0, r - n) / m) if m else 1.0 for r, n, m in zip(room, few, many)]
+    target = F.coalesce("target", "shard")
+    lot = F.pmod(F.xxhash64(F.when(small, F.col("hub")).otherwise(F.col("id")), F.lit(turn)), F.lit(1 << 20)) / float(1 << 20)
+    moves = F.col("asks") & (lot < F.when(small, _pick(first, target)).otherwise(_pick(rest, target)))
     return asked.select("id", F.when(moves, F.col("target")).otherwise(F.col("shard")).alias("shard"))
 
 

@@ -24,15 +24,17 @@ from sensorwatch.llm.storage import stored
 
 #: A pair at similarity 0.8 shares none of 42 bands of 6 minima once in 350,000.
 BANDS, ROWS = 42, 6
+#: Minima kept to estimate similarities, those of the bands among them.
+MINIMA = 2 * BANDS * ROWS
 #: Pairs whose minima agree this much less than the threshold asks are not
-#: compared in full: over 3.5 standard deviations of the estimate.
-MARGIN = 0.09
+#: compared in full: over 3 standard deviations of the estimate.
+MARGIN = 0.06
 #: Texts of a bucket that one task compares with each other.
 BLOCK_ROWS = 2048
 
 _random = np.random.default_rng(8)
-_FACTORS = _random.integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_ADDENDS = _random.integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64)
+_FACTORS = _random.integers(1, 1 << 63, MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_ADDENDS = _random.integers(1, 1 << 63, MINIMA, dtype=np.uint64)
 
 SKETCH_SCHEMA = "doc_id long, n_shingles long, set_key binary, bands array<long>, minima binary"
 
@@ -45,11 +47,11 @@ def sketches(documents: DataFrame, width: int) -> DataFrame:
             ids = batch.column(0)
             for rows, values, starts in shingle_sets(batch.column(1), width):
                 begins = starts[:-1]
-                minima = np.empty((len(rows), BANDS * ROWS), np.uint64)
-                for k in range(BANDS * ROWS):
+                minima = np.empty((len(rows), MINIMA), np.uint64)
+                for k in range(MINIMA):
                     minima[:, k] = np.minimum.reduceat(values * _FACTORS[k] + _ADDENDS[k], begins)
                 minima = mixed(minima)
-                bands = minima.reshape(len(rows), BANDS, ROWS) * _FACTORS[:ROWS]
+                bands = minima[:, : BANDS * ROWS].reshape(len(rows), BANDS, ROWS) * _FACTORS[:ROWS]
                 bands = mixed(bands.sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
                 sizes = np.diff(starts)
                 keys = np.stack([np.add.reduceat(mixed(values ^ a), begins) for a in _ADDENDS[:2]], axis=1)
@@ -69,13 +71,13 @@ def sketches(documents: DataFrame, width: int) -> DataFrame:
 def agreeing(left: np.ndarray, right: np.ndarray, wanted: np.ndarray, least: float) -> tuple[np.ndarray, ...]:
     """Rows and columns of the ``wanted`` pairs whose minima agree by ``least``, and how much.
 
-    A quarter of the minima, with a wider margin, rules most pairs out.
+    A part of the minima, with a wider margin, rules most pairs out.
     """
-    some = range(0, left.shape[1], 4)
+    some = range(0, left.shape[1], 6)
     equal = np.zeros(wanted.shape, np.uint8)
     for k in some:
         equal += left[:, k, None] == right[None, :, k]
-    x, y = np.nonzero(wanted & (equal >= (least - MARGIN) * len(some)))
+    x, y = np.nonzero(wanted & (equal >= (least - 2 * MARGIN) * len(some)))
     agree = np.concatenate([(left[i] == right[j]).mean(axis=1) for i, j in _runs(x, y)]) if len(x) else np.zeros(0)
     return x[agree >= least], y[agree >= least], agree[agree >= least]
 
@@ -132,7 +134,7 @@ def _pivot_pairs(shared: DataFrame, sketched: DataFrame, least: float) -> DataFr
 
 
 def _matrix(minima: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(minima.to_pylist()), np.uint8).reshape(len(minima), BANDS * ROWS)
+    return np.frombuffer(b"".join(minima.to_pylist()), np.uint8).reshape(len(minima), MINIMA)
 
 
 def _pairs_between_classes(shared: DataFrame, classes: DataFrame, sketched: DataFrame, least: float, best_only: bool) -> DataFrame:
@@ -213,8 +215,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
         pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "near-pairs")
         found = stored(similar(pairs, texts, width, percent), "near-links")
         if not found.isEmpty():
-            links = links.union(found)
-            classes = components(links, "near-classes")
+            classes = components(classes.toDF("a", "b").union(found), "near-classes")
         tried = pairs
 
     of_set = sketched.join(classes, F.col("doc_id") == F.col("node"), "left").select("set_key", F.coalesce("component", "doc_id").alias("component_id"))

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorwatch.functions.json import json_double, json_int, json_text, parse_once
+from sensorwatch.functions.json import STRICT_JSON, json_double, json_int, json_text, parse_once, whole_json
 from sensorwatch.functions.text import float_text, null_text
 from sensorwatch.functions.time import utc_iso_millis, utc_text
 from sensorwatch.schemas import ALERT_PAYLOAD_DDL
@@ -91,7 +91,7 @@ def decoded_alert_fields(parsed: Column) -> dict[str, Column]:
 def with_decoded_value(df: DataFrame, keep: list) -> DataFrame:
     """The ``keep`` columns plus the typed fields of the alert JSON in
     ``value``; the value is parsed once."""
-    parsed = parse_once(df, F.from_json(F.col("value").cast("string"), ALERT_PAYLOAD_DDL), "_alert")
+    parsed = parse_once(df, F.from_json(whole_json(F.col("value").cast("string")), ALERT_PAYLOAD_DDL, STRICT_JSON), "_alert")
     fields = decoded_alert_fields(F.col("_alert"))
     return parsed.select(*keep, *[c.alias(name) for name, c in fields.items()])
 

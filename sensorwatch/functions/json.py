@@ -37,10 +37,32 @@ def json_text(value: Column) -> Column:
     return F.when(json_kind(value) == "STRING", value.cast("string"))
 
 
-def json_text_or_number(value: Column) -> Column:
-    """A JSON string's text, or a JSON number's text; other JSON types give NULL."""
+def json_text_or_number(value: Column, text: Column, field: str) -> Column:
+    """A JSON string's text, or a number's text as written; other JSON types give NULL.
+
+    ``value`` is the ``field`` of the JSON object in ``text``.  Integers are
+    written in one way only; other numbers are read off the text.
+    """
     kind = json_kind(value)
-    return F.when((kind == "STRING") | _is_number(kind), value.cast("string"))
+    written = F.regexp_extract(text, rf'(?<!\\)"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    plain = (kind == "STRING") | kind.isin(_INTEGER_KINDS)
+    number = F.when(written != "", written).otherwise(value.cast("string"))
+    return F.when(plain, value.cast("string")).when(_is_number(kind), number)
+
+
+#: Options under which only standard JSON strings count.
+STRICT_JSON = {"allowSingleQuotes": "false"}
+
+
+def whole_json(text: Column) -> Column:
+    """``text`` if it is one JSON value and nothing else, else NULL.
+
+    Spark's JSON functions stop after the first value.  An object whose only
+    closing brace ends the text cannot have anything behind it; any other
+    text must still be one value when it is put into an array.
+    """
+    in_array = F.from_json(F.concat(F.lit("["), text, F.lit(',"end"]')), "array<variant>", STRICT_JSON)
+    return F.when(text.rlike(r"^[^}]*\}\s*$") | (F.size(in_array) == 2), text)
 
 
 def json_present(value: Column) -> Column:

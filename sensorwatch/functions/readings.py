@@ -9,7 +9,7 @@ NULL, and a payload that is not a JSON object makes every field NULL.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorwatch.functions.json import json_double, json_text_or_number, parse_once
+from sensorwatch.functions.json import STRICT_JSON, json_double, json_text_or_number, parse_once, whole_json
 from sensorwatch.functions.time import epoch_to_timestamp
 from sensorwatch.schemas import READING_COLUMNS, READING_PAYLOAD_DDL
 
@@ -27,18 +27,18 @@ def decode_records(records: DataFrame) -> DataFrame:
 
 def parse_payload(value: Column) -> Column:
     """Parse a reading payload into its typed struct (never an error)."""
-    return F.from_json(value, READING_PAYLOAD_DDL)
+    return F.from_json(whole_json(value), READING_PAYLOAD_DDL, STRICT_JSON)
 
 
-def payload_fields(payload: Column) -> dict[str, Column]:
-    """Typed fields of a parsed payload.
+def payload_fields(payload: Column, text: Column) -> dict[str, Column]:
+    """Typed fields of a payload parsed from ``text``.
 
     ``sensor_id`` keeps a JSON string's text or a JSON number's text;
     measures are JSON integers within 32-bit range; ``epoch_seconds`` is any
     JSON number, NaN included.
     """
     return {
-        "sensor_id": json_text_or_number(payload["sensor_id"]),
+        "sensor_id": json_text_or_number(payload["sensor_id"], text, "sensor_id"),
         "epoch_seconds": payload["timestamp"],
         "temperature": payload["temperature"],
         "humidity": payload["humidity"],
@@ -56,7 +56,7 @@ def with_payload(records: DataFrame, name: str = "_payload") -> DataFrame:
 
 def typed_payload(records: DataFrame, keep: list, name: str = "_payload") -> DataFrame:
     """The ``keep`` columns plus typed payload fields and ``event_time``."""
-    fields = payload_fields(F.col(name))
+    fields = payload_fields(F.col(name), F.col("value").cast("string"))
     typed = with_payload(records, name).select(*keep, *[c.alias(n) for n, c in fields.items()])
     return typed.withColumn("event_time", epoch_to_timestamp(F.col("epoch_seconds")))
 
@@ -84,7 +84,7 @@ def epoch_event_time(records: DataFrame) -> DataFrame:
     Here the time is read as a JSON value first, so that only a JSON number
     counts: a quoted ``"NaN"`` gives NULL seconds, an unquoted NaN stays NaN.
     """
-    parsed = parse_once(records, F.from_json(F.col("value").cast("string"), "timestamp VARIANT"), "_payload")
+    parsed = parse_once(records, F.from_json(whole_json(F.col("value").cast("string")), "timestamp VARIANT", STRICT_JSON), "_payload")
     seconds = parsed.select("topic", "partition", "offset", json_double(F.col("_payload.timestamp")).alias("epoch_seconds"))
     return seconds.withColumn("event_time", epoch_to_timestamp(F.col("epoch_seconds")))
 

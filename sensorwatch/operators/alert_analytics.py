@@ -28,22 +28,21 @@ def episodes(
     """Runs of windows ``slide_seconds`` apart per ``keys`` (an alert
     condition, optionally with a sensor).
 
-    A condition has at most one window per slide, so the windows ordered per
-    condition are bounded by the time span.  Starts exactly one slide apart
+    Repeated windows share a rank and do no harm.  Starts exactly one slide apart
     share ``start / slide - rank``, which names the episode.
     """
     keys = list(keys)
-    distinct = alerts.select(*keys, "window_start").distinct()
     w = Window.partitionBy(*keys).orderBy("window_start")
     step = F.unix_seconds(F.col("window_start")) / F.lit(slide_seconds)
-    tagged = distinct.withColumn("_episode", step - F.row_number().over(w))
+    tagged = alerts.select(*keys, "window_start").withColumn("_episode", step - F.dense_rank().over(w))
     grouped = tagged.groupBy(*keys, "_episode").agg(
         F.min("window_start").alias("episode_start"),
         F.max("window_start").alias("_last"),
-        F.count(F.lit(1)).alias("windows"),
     )
+    between = F.unix_seconds(F.col("_last")) - F.unix_seconds(F.col("episode_start"))
+    windows = (between / F.lit(slide_seconds) + 1).cast("long").alias("windows")
     end = F.timestamp_seconds(F.unix_seconds(F.col("_last")) + size_seconds)
-    return grouped.select(*keys, "episode_start", end.alias("episode_end"), "windows")
+    return grouped.select(*keys, "episode_start", end.alias("episode_end"), windows)
 
 
 CONDITION = ["topic", "code", "message"]
@@ -108,7 +107,7 @@ def rule_hit_rates(averages: DataFrame, routed: DataFrame) -> DataFrame:
     joined = conditions.join(hits, "condition", "left").select(
         *CONDITION, F.coalesce(F.col("matched"), F.lit(0)).cast("long").alias("matched")
     )
-    return joined.select("code", "message", "topic", "matched", (F.col("matched") / total).alias("share"))
+    return joined.select("code", "message", "topic", "matched", F.try_divide(F.col("matched"), F.lit(total)).alias("share"))
 
 
 def topic_mismatches(decoded: DataFrame, routed: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorwatch.functions.json import json_double, json_int, json_present, parse_once
+from sensorwatch.functions.json import STRICT_JSON, json_double, json_int, json_present, parse_once, whole_json
 from sensorwatch.functions.rules import is_integer_text, strict_int
 from sensorwatch.functions.time import epoch_to_timestamp, seconds_between, utc_hour
 from sensorwatch.operators.windows import WINDOW_SIZE, WINDOW_SLIDE, sliding_windows
@@ -24,7 +24,9 @@ def payload_reasons(records: DataFrame) -> DataFrame:
     text = F.col("value").cast("string")
     parsed_records = parse_once(
         records,
-        F.from_json(text, f"{READING_VALUES_DDL}, {CORRUPT} STRING", {"columnNameOfCorruptRecord": CORRUPT}),
+        F.from_json(
+            whole_json(text), f"{READING_VALUES_DDL}, {CORRUPT} STRING", STRICT_JSON | {"columnNameOfCorruptRecord": CORRUPT}
+        ),
         "_payload",
     )
     parsed = F.col("_payload")

@@ -13,11 +13,16 @@ from pyspark.sql import functions as F
 
 from sensorwatch.operators.sensors import dedup_readings
 from sensorwatch.schemas import READING_COLUMNS
+from sensorwatch.sources.sinks import read_written
 
 RECORD_ID = ["topic", "partition", "offset"]
 ALERT_KEY = ["topic", "window_start", "code", "message"]
 ALERT_COLUMNS = [*ALERT_KEY[:2], "window_end", "code", "message", "t_avg", "h_avg", "emitted_at", "updates"]
 VERSION = "version"
+ALERT_TABLE_DDL = (
+    "topic STRING, window_start TIMESTAMP, window_end TIMESTAMP, code INT, message STRING, t_avg DOUBLE, "
+    "h_avg DOUBLE, emitted_at TIMESTAMP, updates BIGINT, version INT"
+)
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -116,5 +121,5 @@ def _write_version(df: DataFrame, path: str, version: int) -> None:
 def read_alert_table(spark: SparkSession, table: str) -> DataFrame:
     """The current alerts: the latest snapshot of the table."""
     version = _current_version(spark, table)
-    snapshot = spark.read.parquet(f"{table}/alerts").where(F.col(VERSION) == version)
+    snapshot = read_written(spark, f"{table}/alerts", ALERT_TABLE_DDL).where(F.col(VERSION) == version)
     return snapshot.select(*ALERT_COLUMNS)

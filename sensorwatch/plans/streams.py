@@ -11,10 +11,12 @@ from sensorwatch.functions.alerts import decode_alerts, encode_alert_records, wi
 from sensorwatch.functions.readings import parse_readings
 from sensorwatch.operators.upserts import merge_alerts, merge_readings, read_alert_table
 from sensorwatch.pipeline import DEFAULT_PREFIX, sensor_alerts
-from sensorwatch.schemas import READING_SCHEMA, TEMPERATURE_TOPIC, topic_name
+from sensorwatch.schemas import READING_SCHEMA, TEMPERATURE_TOPIC, WRITTEN_RECORDS_DDL, topic_name
 from sensorwatch.session import run_folder
 from sensorwatch.sources.rules import load_rules
+from sensorwatch.sources.sinks import read_written
 from sensorwatch.sources.streams import (
+    as_record_columns,
     await_all,
     read_file_stream,
     read_table_stream,
@@ -116,7 +118,7 @@ def alerts_subscribe(spark: SparkSession, tables: str) -> DataFrame:
 
     stream = _record_stream(spark, tables, ALERT_RECORDS)
     await_all([jobs.start_alert_consumer(stream, consumer, f"{folder}/checkpoint")])
-    return spark.read.parquet(out).drop("batch")
+    return read_written(spark, out, jobs.subscribed_alerts(stream).schema)
 
 
 def _batch_alerts(spark: SparkSession, tables: str) -> DataFrame:
@@ -128,7 +130,7 @@ def topic_fan_out(spark: SparkSession, tables: str) -> DataFrame:
     column; both topics read back."""
     folder = run_folder(spark, "topic_fan_out")
     write_batch_partitions(encode_alert_records(_batch_alerts(spark, tables)), folder, 0, ("topic",))
-    back = with_decoded_value(spark.read.parquet(folder), ["topic", "key"])
+    back = with_decoded_value(read_written(spark, folder, WRITTEN_RECORDS_DDL), ["topic", "key"])
     return back.select("topic", "key", "window_start", "code")
 
 
@@ -150,18 +152,18 @@ def alerts_folder_sink(spark: SparkSession, tables: str) -> DataFrame:
     folder = run_folder(spark, "alerts_folder_sink")
     records = encode_alert_records(_batch_alerts(spark, tables))
     write_batch_partitions(records, folder, 0, ("topic",))
-    return spark.read.parquet(folder).select("topic", "key", "value")
+    return read_written(spark, folder, WRITTEN_RECORDS_DDL).select("topic", "key", "value")
 
 
 def readings_publish(spark: SparkSession, tables: str) -> DataFrame:
     """Typed samples published as reading records, read back and decoded."""
     folder = run_folder(spark, "readings_publish")
     records = jobs.reading_records(read_table(spark, tables, SENSOR_SAMPLES), DEFAULT_PREFIX)
-    write_batch_partitions(records, folder, 0, ("topic",))
-    back = spark.read.parquet(folder)
-    payload = F.from_json(F.col("value"), READING_SCHEMA)
+    write_batch_partitions(as_record_columns(records), folder, 0, ("topic",))
+    back = read_written(spark, folder, "key BINARY, value BINARY, topic STRING")
+    payload = F.from_json(F.col("value").cast("string"), READING_SCHEMA)
     return back.select(
-        "key",
+        F.col("key").cast("string").alias("key"),
         "topic",
         payload["sensor_id"].alias("sensor_id"),
         payload["timestamp"].alias("timestamp"),

@@ -72,23 +72,8 @@ RULE_TEXT_SCHEMA = T.StructType(
     [T.StructField(name, T.StringType()) for name in RULE_COLUMNS]
 )
 
-# Value of an alert record.
-WINDOW_SCHEMA = T.StructType(
-    [
-        T.StructField("start", T.TimestampType()),
-        T.StructField("end", T.TimestampType()),
-    ]
-)
-ALERT_SCHEMA = T.StructType(
-    [
-        T.StructField("window", WINDOW_SCHEMA),
-        T.StructField("t_avg", T.DoubleType()),
-        T.StructField("h_avg", T.DoubleType()),
-        T.StructField("code", T.IntegerType()),
-        T.StructField("message", T.StringType()),
-        T.StructField("timestamp", T.TimestampType()),
-    ]
-)
+# Alert records as written by the sinks, one folder per topic and batch.
+WRITTEN_RECORDS_DDL = "key STRING, value STRING, topic STRING, batch BIGINT"
 
 # The alert value as it is parsed, with JSON types checked afterwards.
 ALERT_PAYLOAD_DDL = (

@@ -118,6 +118,11 @@ def _trigger(writer, trigger: Mapping[str, object] | None):
     return writer.trigger(**(dict(trigger) if trigger else {"availableNow": True}))
 
 
+def write_kafka_batch(df: DataFrame, options: Mapping[str, str]) -> None:
+    """Publish the ``key``, ``value`` and ``topic`` rows of a table to their topics."""
+    as_record_columns(df).write.format("kafka").options(**options).save()
+
+
 def write_kafka_stream(
     df: DataFrame,
     options: Mapping[str, str],
@@ -182,20 +187,6 @@ def write_each_batch(
     return _trigger(writer, trigger).start()
 
 
-def write_console_stream(
-    df: DataFrame, checkpoint: str, trigger: Mapping[str, object] | None = None, rows: int = 20
-) -> StreamingQuery:
-    """Start a query printing the rows of every micro-batch in append mode."""
-    writer = (
-        df.writeStream.outputMode("append")
-        .format("console")
-        .option("truncate", "false")
-        .option("numRows", str(rows))
-        .option("checkpointLocation", checkpoint)
-    )
-    return _trigger(writer, trigger).start()
-
-
 def write_parquet_stream(
     df: DataFrame, folder: str, checkpoint: str, trigger: Mapping[str, object] | None = None
 ) -> StreamingQuery:

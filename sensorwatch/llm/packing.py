@@ -27,7 +27,7 @@ SENTENCE_CUT, HARD_CUT = 4, 16
 #: Longer stretches without a sentence's end get possible cuts this far apart.
 HARD_STEP = 48
 #: Characters whose tokens are cut together; a longer document is taken alone.
-CHARS_AT_ONCE = 1 << 22
+CHARS_AT_ONCE = 1 << 21
 
 PIECE_SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 

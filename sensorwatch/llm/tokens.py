@@ -9,7 +9,7 @@ import tiktoken
 from tokenizers import Tokenizer, pre_tokenizers
 
 #: Words kept by a worker before it starts afresh.
-CACHED_WORDS = 800_000
+CACHED_WORDS = 250_000
 
 WORD_END = "</w>"
 _SAMPLE_TEXTS = ("Ab", "ab.", ".", "DON'T go, é1\n")

@@ -5,13 +5,14 @@ inclusive range.  ``-999`` or a blank cell leaves that side of the range open;
 a measure is constrained if either of its bounds is set.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorwatch.schemas import (
     HUMIDITY_TOPIC,
     RULE_BOUND_COLUMNS,
-    RULE_COLUMNS,
     RULE_INT_COLUMNS,
     TEMPERATURE_TOPIC,
     UNSET,
@@ -32,9 +33,11 @@ def strict_int(cell: Column) -> Column:
     return F.when(cell.rlike(INTEGER_TEXT), cell.try_cast("int"))
 
 
-def type_rules(cells: DataFrame) -> DataFrame:
-    """Rules typed from their text cells; a cell that is not an integer is NULL."""
+def type_rules(cells: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Rules typed from their text cells; a cell that is not an integer is NULL.
+    Columns in ``keep`` come first, unchanged."""
     return cells.select(
+        *keep,
         *[strict_int(F.col(c).cast("string")).alias(c) for c in RULE_INT_COLUMNS],
         F.col("message").cast("string").alias("message"),
     )
@@ -45,7 +48,7 @@ def fill_bounds(rules: DataFrame) -> DataFrame:
     return rules.select(
         *[
             F.coalesce(F.col(c), F.lit(UNSET)).alias(c) if c in RULE_BOUND_COLUMNS else F.col(c)
-            for c in RULE_COLUMNS
+            for c in rules.columns
         ]
     )
 
@@ -60,12 +63,7 @@ def active_rules(rules: DataFrame) -> DataFrame:
     Adds ``uses_humidity`` and ``uses_temperature``.  A min above its max is
     kept; it simply never matches.
     """
-    opened = rules.select(
-        "id",
-        *[_bound(c).alias(c) for c in RULE_BOUND_COLUMNS],
-        "code",
-        "message",
-    )
+    opened = rules.select(*[_bound(c).alias(c) if c in RULE_BOUND_COLUMNS else F.col(c) for c in rules.columns])
     flagged = opened.withColumns(
         {
             "uses_humidity": F.col("humidity_min").isNotNull() | F.col("humidity_max").isNotNull(),
@@ -94,12 +92,9 @@ def in_range(value: Column, lo: Column, hi: Column) -> Column:
     return value.isNotNull() & (lo.isNull() | (value >= lo)) & (hi.isNull() | (value <= hi))
 
 
-def rule_matches(t_avg: Column, h_avg: Column) -> Column:
-    """Join condition of a window's means against an active rule's columns."""
-    humidity_ok = ~F.col("uses_humidity") | in_range(
-        h_avg, F.col("humidity_min"), F.col("humidity_max")
-    )
-    temperature_ok = ~F.col("uses_temperature") | in_range(
-        t_avg, F.col("temperature_min"), F.col("temperature_max")
-    )
+def rule_matches(t_avg: Column, h_avg: Column, cell: Callable[[str], Column] = F.col) -> Column:
+    """Whether a window's means match an active rule; ``cell`` gives the rule's
+    columns by name."""
+    humidity_ok = ~cell("uses_humidity") | in_range(h_avg, cell("humidity_min"), cell("humidity_max"))
+    temperature_ok = ~cell("uses_temperature") | in_range(t_avg, cell("temperature_min"), cell("temperature_max"))
     return humidity_ok & temperature_ok

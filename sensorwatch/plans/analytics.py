@@ -1,17 +1,18 @@
 """Batch jobs: data quality, per-sensor analytics, sketches and alert analytics."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorwatch.functions.alerts import decode_alerts
 from sensorwatch.functions.readings import parse_readings
-from sensorwatch.operators import alert_analytics, quality, sensors, sketches
+from sensorwatch.operators import alert_analytics, alert_comparison, quality, sensors, sketches
 from sensorwatch.operators.windows import window_averages
 from sensorwatch.operators.matching import match_rules
-from sensorwatch.pipeline import DEFAULT_PREFIX, routed_rules, sensor_alerts
+from sensorwatch.pipeline import ALERT_COLUMNS, DEFAULT_PREFIX, routed_rules, sensor_alerts
 from sensorwatch.session import run_folder
 from sensorwatch.sources.sinks import quarantine
 from sensorwatch.sources.rules import load_rules
-from sensorwatch.sources.tables import ALERT_RECORDS, ALERT_RULES, read_records, read_table
+from sensorwatch.sources.tables import ALERT_RECORDS, ALERT_RULE_VERSIONS, ALERT_RULES, read_records, read_table
 
 
 def _readings(spark: SparkSession, tables: str) -> DataFrame:
@@ -177,6 +178,39 @@ def rule_hit_rates(spark: SparkSession, tables: str) -> DataFrame:
     return alert_analytics.rule_hit_rates(averages, _routed(spark, tables))
 
 
+def _routed_versions(spark: SparkSession, tables: str) -> DataFrame:
+    keep = ["version_id", "valid_from", "valid_to"]
+    return routed_rules(load_rules(read_table(spark, tables, ALERT_RULE_VERSIONS), keep), DEFAULT_PREFIX)
+
+
+def building_alerts_dated_rules(spark: SparkSession, tables: str) -> DataFrame:
+    """The alert job with the rule versions in force when each window began."""
+    averages = window_averages(_readings(spark, tables))
+    matched = match_rules(averages, _routed_versions(spark, tables)).where(alert_comparison.in_force(F.col("window_start")))
+    return matched.select("version_id", *ALERT_COLUMNS)
+
+
+def rule_change_impact(spark: SparkSession, tables: str) -> DataFrame:
+    """Windows flagged by the rules of the time and by the present ones."""
+    averages = window_averages(_readings(spark, tables))
+    return alert_comparison.rule_change_impact(averages, _routed_versions(spark, tables), _routed(spark, tables))
+
+
+def late_alert_corrections(spark: SparkSession, tables: str) -> DataFrame:
+    """Alerts missed, wrongly sent or sent with other means because readings came late."""
+    return alert_comparison.late_corrections(_readings(spark, tables), _routed(spark, tables))
+
+
+def false_alert_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Alerts that stand, fall or appear once redelivered and impossible readings are out."""
+    return alert_comparison.audit(_readings(spark, tables), _routed(spark, tables))
+
+
+def alert_decisive_sensors(spark: SparkSession, tables: str) -> DataFrame:
+    """Sensors without which an alert would not have been raised."""
+    return alert_comparison.decisive_sensors(_readings(spark, tables), _routed(spark, tables))
+
+
 def alert_topic_mismatch(spark: SparkSession, tables: str) -> DataFrame:
     """Captured alerts whose topic disagrees with the rule routing."""
     return alert_analytics.topic_mismatches(_decoded_alerts(spark, tables), _routed(spark, tables))

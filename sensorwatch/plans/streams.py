@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sensorwatch.functions.alerts import decode_alerts, encode_alert_records, with_decoded_value
 from sensorwatch.functions.readings import parse_readings
 from sensorwatch.operators.upserts import merge_alerts, merge_readings, read_alert_table
+from sensorwatch.operators.windows import LATENESS
 from sensorwatch.pipeline import DEFAULT_PREFIX, sensor_alerts
 from sensorwatch.schemas import READING_SCHEMA, TEMPERATURE_TOPIC, WRITTEN_RECORDS_DDL, topic_name
 from sensorwatch.session import run_folder
@@ -52,18 +53,23 @@ def run_alert_stream(
     folder: str,
     mode: str = "update",
     table: str | None = SENSOR_RECORDS,
+    lateness: str | None = LATENESS,
+    max_files_per_trigger: int | None = None,
 ) -> None:
     """One run of the folder alert job over the records of table ``table``
     in ``source`` (or every record file of ``source`` when ``table`` is None)
     until it has drained what is there; output and checkpoint under ``folder``.
+    ``max_files_per_trigger`` caps each micro-batch, never the whole.
 
     Run again with the same ``folder`` it resumes after the last processed
     file and restores the window state."""
     if table is None:
-        stream = read_file_stream(spark, source)
+        stream = read_file_stream(spark, source, None, max_files_per_trigger)
     else:
-        stream = read_table_stream(spark, source, table)
-    query = jobs.start_folder_alert_job(stream, rules, f"{folder}/out", f"{folder}/checkpoint", mode=mode)
+        stream = read_table_stream(spark, source, table, max_files_per_trigger)
+    query = jobs.start_folder_alert_job(
+        stream, rules, f"{folder}/out", f"{folder}/checkpoint", lateness=lateness, mode=mode
+    )
     await_all([query])
 
 
@@ -84,6 +90,16 @@ def building_alerts_stream(spark: SparkSession, tables: str) -> DataFrame:
     return jobs.final_alerts(spark, f"{folder}/out").select(*STREAM_COLUMNS)
 
 
+def sensor_window_alerts_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """The alert job per sensor as a stream: alerts at each sensor's final window means."""
+    folder = run_folder(spark, "sensor_window_alerts_stream")
+    query = jobs.start_sensor_alert_job(
+        _record_stream(spark, tables), _rules(spark, tables), f"{folder}/out", f"{folder}/checkpoint"
+    )
+    await_all([query])
+    return jobs.final_sensor_alerts(spark, f"{folder}/out")
+
+
 def available_now_drain(spark: SparkSession, tables: str) -> DataFrame:
     """The alert stream over what exists at start, stopping by itself; the
     last alerts of every window."""

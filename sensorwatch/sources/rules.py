@@ -6,6 +6,8 @@ way: a cell is an integer only if it is an optional minus sign and digits
 within 32-bit range, otherwise NULL, and the row is kept.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorwatch.functions.rules import fill_bounds, type_rules
@@ -31,6 +33,7 @@ def read_rules_csv(spark: SparkSession, path: str) -> DataFrame:
     return type_rules(cells)
 
 
-def load_rules(cells: DataFrame) -> DataFrame:
-    """Typed rules from their text cells, blank bounds filled with -999."""
-    return fill_bounds(type_rules(cells))
+def load_rules(cells: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed rules from their text cells, blank bounds filled with -999;
+    columns in ``keep`` come first, unchanged."""
+    return fill_bounds(type_rules(cells, keep))

@@ -8,6 +8,7 @@ SENSOR_RECORDS = "sensor_records"
 SENSOR_SAMPLES = "sensor_samples"
 ALERT_RECORDS = "alert_records"
 ALERT_RULES = "alert_rules"
+ALERT_RULE_VERSIONS = "alert_rule_versions"
 
 
 def table_path(folder: str, name: str) -> str:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorwatch.functions.time import seconds_between, utc_date
-from sensorwatch.operators.matching import match_rules
+from sensorwatch.operators.matching import broadcast_if_small, match_rules
 from sensorwatch.session import checkpoint_root
 
 WINDOW_SLIDE_SECONDS = 30
@@ -50,20 +50,21 @@ CONDITION = ["topic", "code", "message"]
 
 def numbered_conditions(routed: DataFrame) -> DataFrame:
     """Distinct alert conditions (topic, code, message) of the routed rules,
-    each with a small integer ``condition``.
+    each with a number ``condition``.
 
-    The rule table is small and bounded by the broadcast check, so numbering
-    it in one ordered pass is cheap.
+    Every task numbers its own conditions; the result is checkpointed, so the
+    numbers stay the same wherever it is used.
     """
+    checkpoint_root(routed.sparkSession)
     conditions = routed.select(*CONDITION).distinct()
-    return conditions.withColumn("condition", F.dense_rank().over(Window.orderBy(*CONDITION)))
+    return conditions.withColumn("condition", F.monotonically_increasing_id()).checkpoint()
 
 
 def with_condition(routed: DataFrame, conditions: DataFrame) -> DataFrame:
     """Routed rules with their condition number; NULL codes and messages match."""
     numbers = conditions.select(*[F.col(c).alias(f"_n_{c}") for c in CONDITION], "condition")
     same = [F.col(c).eqNullSafe(F.col(f"_n_{c}")) for c in CONDITION]
-    joined = routed.join(F.broadcast(numbers), same, "inner")
+    joined = routed.join(numbers, same, "inner")
     return joined.drop(*[f"_n_{c}" for c in CONDITION])
 
 
@@ -74,7 +75,7 @@ def condition_episodes(
     the condition's topic, code and message are joined back at the end so
     the long texts never travel through the shuffles."""
     runs = episodes(matched, keys=(*by, "condition"))
-    named = runs.join(F.broadcast(conditions), "condition", "inner")
+    named = runs.join(broadcast_if_small(conditions), "condition", "inner")
     return named.select(*by, *CONDITION, "episode_start", "episode_end", "windows")
 
 

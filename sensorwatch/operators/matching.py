@@ -4,7 +4,7 @@ Every window is tested against every active rule and yields one row per
 match, with no priority or deduplication.  The rule table is small and does
 not grow with the readings, so it is broadcast once and the match is a
 broadcast nested-loop join over the windows, which never shuffles the
-windows.  Its size is checked first: beyond ``broadcast_limit`` rules the
+windows.  Its size is checked first: beyond ``broadcast_limit`` bytes the
 match becomes an equi-join on blocks of one measure's mean (a dyadic tiling
 of each rule's range) followed by the exact test, so no side is broadcast
 unchecked and no cross join is planned.
@@ -15,9 +15,23 @@ from pyspark.sql import functions as F
 
 from sensorwatch.functions.rules import in_range, rule_matches
 
-# Largest rule table that is broadcast: 100,000 rules of about 100 bytes
-# make a 10 MB broadcast.
-BROADCAST_LIMIT = 100_000
+# Largest table that is broadcast, in bytes.
+BROADCAST_LIMIT = 10 << 20
+
+
+def table_bytes(rows: DataFrame) -> int:
+    """About how many bytes the rows take in memory: 8 per column and all texts."""
+    size = F.lit(8 * len(rows.columns))
+    for name, kind in rows.dtypes:
+        if kind == "string":
+            size = size + F.coalesce(F.octet_length(name), F.lit(0))
+    return rows.agg(F.coalesce(F.sum(size), F.lit(0))).first()[0]
+
+
+def broadcast_if_small(rows: DataFrame, broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
+    """``rows``, marked for broadcast if they take at most ``broadcast_limit`` bytes."""
+    return F.broadcast(rows) if table_bytes(rows) <= broadcast_limit else rows
+
 
 def range_filter(windows: DataFrame, column: str, lo: float | None, hi: float | None) -> DataFrame:
     """Windows whose mean ``column`` lies in ``[lo, hi]``; NULL means drop out."""
@@ -47,18 +61,18 @@ def match_rules(
     windows: DataFrame,
     rules: DataFrame,
     broadcast_limit: int = BROADCAST_LIMIT,
-    rule_count: int | None = None,
+    rule_bytes: int | None = None,
 ) -> DataFrame:
     """One row per (window, active rule row) match.
 
     ``windows`` has ``t_avg`` and ``h_avg``; ``rules`` is the output of
     ``active_rules`` (any extra rule columns, such as ``topic``, are carried).
-    ``rule_count`` may be passed when the caller already knows it.
+    ``rule_bytes``, their size, may be passed when the caller already knows it.
     """
-    if rule_count is None:
-        rule_count = rules.count()
+    if rule_bytes is None:
+        rule_bytes = table_bytes(rules)
     cond = rule_matches(F.col("t_avg"), F.col("h_avg"))
-    if rule_count <= broadcast_limit:
+    if rule_bytes <= broadcast_limit:
         return windows.join(F.broadcast(rules), cond, "inner")
     return _banded_match(windows, rules)
 

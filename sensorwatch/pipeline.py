@@ -27,11 +27,11 @@ def alerts_from_averages(
     rules: DataFrame,
     prefix: str | None = DEFAULT_PREFIX,
     broadcast_limit: int = BROADCAST_LIMIT,
-    rule_count: int | None = None,
+    rule_bytes: int | None = None,
 ) -> DataFrame:
     """One alert per window and matching rule row, routed to its topic."""
     keys = averages.columns[: averages.columns.index("window_start")]
-    matched = match_rules(averages, routed_rules(rules, prefix), broadcast_limit, rule_count)
+    matched = match_rules(averages, routed_rules(rules, prefix), broadcast_limit, rule_bytes)
     return matched.select(*keys, *ALERT_COLUMNS)
 
 
@@ -43,11 +43,11 @@ def sensor_alerts(
     slide: str = WINDOW_SLIDE,
     lateness: str | None = None,
     broadcast_limit: int = BROADCAST_LIMIT,
-    rule_count: int | None = None,
+    rule_bytes: int | None = None,
 ) -> DataFrame:
     """Alerts of all sensors together from reading records and typed rules."""
     averages = window_averages(parse_readings(records), size, slide, lateness)
-    return alerts_from_averages(averages, rules, prefix, broadcast_limit, rule_count)
+    return alerts_from_averages(averages, rules, prefix, broadcast_limit, rule_bytes)
 
 
 def readings_alerts(

@@ -155,8 +155,8 @@ def alert_stream_sink(spark: SparkSession, tables: str) -> DataFrame:
     back from it."""
     folder = run_folder(spark, "alert_stream_sink")
     topic = topic_name(DEFAULT_PREFIX, TEMPERATURE_TOPIC)
-    rules, count = jobs.freeze_rules(_rules(spark, tables))
-    stream = jobs.alert_stream(_record_stream(spark, tables), rules, DEFAULT_PREFIX, rule_count=count)
+    rules, size = jobs.freeze_rules(_rules(spark, tables))
+    stream = jobs.alert_stream(_record_stream(spark, tables), rules, DEFAULT_PREFIX, rule_bytes=size)
     query = jobs.start_topic_sink(stream.where(F.col("topic") == topic), f"{folder}/out", topic, f"{folder}/checkpoint")
     await_all([query])
     return jobs.read_topic(spark, f"{folder}/out", topic).select("topic", "key", "value")

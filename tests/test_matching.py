@@ -4,7 +4,7 @@ broadcast match, on random windows and rules with open and inverted ranges."""
 import random
 
 from sensorwatch.functions.rules import active_rules
-from sensorwatch.operators.matching import match_rules
+from sensorwatch.operators.matching import match_rules, table_bytes
 from sensorwatch.sources.rules import load_rules
 from tests.records import RULE_CELLS
 
@@ -25,9 +25,15 @@ def test_banded_match_equals_broadcast(spark):
         [(i, means[i], means[-i - 1]) for i in range(400)], "w int, t_avg double, h_avg double"
     )
     active = active_rules(load_rules(spark.createDataFrame(rules, RULE_CELLS)))
-    broadcast = match_rules(windows, active, broadcast_limit=10_000).select("w", "id")
+    broadcast = match_rules(windows, active).select("w", "id")
     banded = match_rules(windows, active, broadcast_limit=0).select("w", "id")
     a = sorted(tuple(r) for r in broadcast.collect())
     b = sorted(tuple(r) for r in banded.collect())
     assert len(a) > 1000
     assert a == b
+
+
+def test_long_texts_count_towards_the_broadcast_limit(spark):
+    rows = spark.createDataFrame([(1, "é" * 500), (2, None)], "id int, message string")
+    assert table_bytes(rows) == 2 * 16 + 1000
+    assert table_bytes(rows.where("false")) == 0

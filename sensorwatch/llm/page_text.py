@@ -7,6 +7,7 @@ one; the pages of a host then are read at the path with the most votes.
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -24,16 +25,22 @@ BLOCKS = CONTAINERS | {
 }
 #: Elements whose content is never part of the article.
 DROPPED = {
-    "aside", "audio", "button", "canvas", "datalist", "dialog", "footer", "form", "head", "iframe", "map", "menu", "nav", "noscript", "object", "script", "select",
+    "aside", "audio", "button", "canvas", "datalist", "dialog", "footer", "head", "iframe", "map", "menu", "nav", "noscript", "object", "script", "select",
     "style", "svg", "template", "textarea", "title", "video",
 }
-#: Elements with one of these words in their class, id or role are dropped too.
+#: Elements with one of these as a class, id or role are dropped too, unless they hold the article.
 DROPPED_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "adsense", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary", "consent",
     "contentinfo", "cookie", "cookies", "disclaimer", "disqus", "footer", "gdpr", "login", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
     "notice", "notification", "pagination", "pager", "popup", "promo", "promotion", "recommended", "related", "replies", "respond", "search", "share", "sharing", "sidebar",
     "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+#: Of these, the ones whose text may well be longer than the article.
+LONG_NAMES = {"comment", "comments", "consent", "cookie", "cookies", "disclaimer", "disqus", "gdpr", "replies", "respond"}
+#: Words that leave a name's meaning as it is: comments-area, share-buttons.
+FILLERS = {"area", "bar", "block", "box", "buttons", "container", "icons", "links", "list", "posts", "section", "site", "slot", "thread", "unit", "wrap", "wrapper"}
+#: Elements judged by their id too; those of headings, paragraphs and terms are made from their text.
+JUDGED_BY_ID = CONTAINERS | {"ol", "table", "ul"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Elements that end at the next one of the group or at their parent's end.
 ENDS_BEFORE = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -42,40 +49,83 @@ _STOPS = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"
 PATH_LENGTH = 4
 
 
+@lru_cache(1 << 12)
+def dropped_names(classes: str, name: str) -> frozenset[str]:
+    """The words in DROPPED_NAMES that a class or the id ``name`` consists of."""
+    found = set()
+    for token in classes.lower().split():
+        words = set(re.findall("[a-z]+", token))
+        if words <= DROPPED_NAMES | FILLERS:
+            found |= words & DROPPED_NAMES
+    words = set(re.findall("[a-z]+", name.lower()))
+    return frozenset(found | words if words <= DROPPED_NAMES else found)
+
+
 class PageReader(HTMLParser):
     """Containers and text blocks of a page, menus and the like left out.
 
     ``containers`` has each one's parent and path, the page itself first;
-    ``blocks`` has the container and the text of each block.
+    ``blocks`` has the container and the text of each block, and whether most
+    of it is linked.
     """
 
     def __init__(self, html: str) -> None:
         super().__init__()
         self.containers: list[tuple[int, str]] = [(-1, "")]
-        self.scores = [0.0]
-        self.blocks: list[tuple[int, str]] = []
-        self.open: list[tuple[str, bool, int]] = []  # tag, dropped, container
+        self.blocks: list[tuple[int, str, bool]] = []
+        self.open: list[tuple[str, bool, int, int]] = []  # tag, dropped, container, named element
+        # elements to drop by name: the one around, long by nature, inside an article
+        self.named: list[tuple[int, bool, bool]] = []
+        self.named_of_block: list[int] = []
+        self.with_article: set[int] = set()
+        self.has_article = False
         self.counts: dict[str, int] = {}
         self.text: list[str] = []
         self.linked = 0
         self.feed(html)
         self.close()
         self._end_block()
+        if self.named:
+            self._drop_named()
 
-    def _place(self) -> tuple[bool, int]:
-        return self.open[-1][1:] if self.open else (False, 0)
+    def _place(self) -> tuple[bool, int, int]:
+        return self.open[-1][1:] if self.open else (False, 0, -1)
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            container = self._place()[1]
-            self.blocks.append((container, text))
-            score = float(len(text)) if 2 * self.linked <= len(text) else 0.0
-            while container >= 0 and score >= 1:
-                self.scores[container] += score
-                container, score = self.containers[container][0], score / 2
+            _, container, named = self._place()
+            self.blocks.append((container, text, 2 * self.linked > len(text)))
+            self.named_of_block.append(named)
         self.text, self.linked = [], 0
 
+    def _drop_named(self) -> None:
+        """Leave out what is in named elements, but for those that hold the article.
+
+        These have a main element or the page's first article in them, or most
+        of the unlinked text.  Comments and the like may be longer than the
+        article, so they stay only if there is no other text.
+        """
+        held = [0] * len(self.named)
+        total = 0
+        for (_, text, linked), named in zip(self.blocks, self.named_of_block):
+            if not linked:
+                total += len(text)
+                if named >= 0:
+                    held[named] += len(text)
+        other = total
+        for i in range(len(held) - 1, -1, -1):
+            around, long, _ = self.named[i]
+            if long and i not in self.with_article and held[i] < total:
+                other -= held[i]
+            elif around >= 0:
+                held[around] += held[i]
+        dropped: list[bool] = []
+        for i, (around, long, inside) in enumerate(self.named):
+            most = held[i] == total > 0 if long else 2 * held[i] > other and (inside or not self.has_article)
+            dropped.append(around >= 0 and dropped[around] or not (most or i in self.with_article))
+        self.blocks = [block for block, named in zip(self.blocks, self.named_of_block) if named < 0 or not dropped[named]]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self._end_block()
@@ -86,18 +136,24 @@ class PageReader(HTMLParser):
                 self._close(other, _STOPS[tag])
         if tag in VOID:
             return
-        dropped, container = self._place()
+        dropped, container, named = self._place()
         given = {name: value or "" for name, value in attrs}
         if not dropped and self._is_dropped(tag, given):
             self._end_block()
             dropped = True
-        elif not dropped and tag in CONTAINERS:
+        elif not dropped and (names := self._names(tag, given)):
+            self._end_block()
+            inside = bool(self.counts.get("article") or self.counts.get("main"))
+            self.named.append((named, not names.isdisjoint(LONG_NAMES), inside))
+            named = len(self.named) - 1
+        if not dropped and tag in ("article", "main"):
+            self._mark_article(tag, given, named)
+        if not dropped and tag in CONTAINERS:
             names = sorted(set(re.sub(r"[0-9]+", "#", given.get("class", "")).split()))
             path = [*self.containers[container][1].split("/")[1 - PATH_LENGTH :], ".".join([tag, *names])]
             self.containers.append((container, "/".join(filter(None, path))))
-            self.scores.append(0.0)
             container = len(self.containers) - 1
-        self.open.append((tag, dropped, container))
+        self.open.append((tag, dropped, container, named))
         self.counts[tag] = self.counts.get(tag, 0) + 1
 
     def _is_dropped(self, tag: str, given: dict[str, str]) -> bool:
@@ -105,10 +161,23 @@ class PageReader(HTMLParser):
             return True
         if tag == "header":  # a page's, not an article's
             return not (self.counts.get("article") or self.counts.get("main"))
-        if re.search(r"display\s*:\s*none", given.get("style", "")):
-            return True
-        names = " ".join(given.get(name, "") for name in ("class", "id", "role")).lower()
-        return tag not in ("html", "body", "article", "main") and not DROPPED_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+        return bool(re.search(r"display\s*:\s*none", given.get("style", "")))
+
+    def _names(self, tag: str, given: dict[str, str]) -> frozenset[str]:
+        """The names by which an element is dropped unless it holds the article."""
+        if tag == "form":  # some sites put the whole page in one
+            return frozenset([tag])
+        if not given or tag in ("html", "body", "article", "main"):
+            return frozenset()
+        return dropped_names(f"{given.get('class', '')} {given.get('role', '')}", given.get("id", "") if tag in JUDGED_BY_ID else "")
+
+    def _mark_article(self, tag: str, given: dict[str, str], named: int) -> None:
+        """Keep the named elements around a main element or the first article that is no comment."""
+        if tag == "main" or not self.has_article and "comment" not in f"{given.get('class')} {given.get('id')}".lower():
+            self.has_article = True
+            while named >= 0:
+                self.with_article.add(named)
+                named = self.named[named][0]
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS or self.counts.get(tag) and tag in DROPPED:
@@ -124,9 +193,9 @@ class PageReader(HTMLParser):
             if self.open[at][0] in stops:
                 return
             at -= 1
-        if self.open[at][1]:
+        if self.open[at][1] or self.open[at][3] != (self.open[at - 1][3] if at else -1):
             self._end_block()
-        for name, _, _ in self.open[at:]:
+        for name, *_ in self.open[at:]:
             self.counts[name] -= 1
         del self.open[at:]
 
@@ -138,14 +207,20 @@ class PageReader(HTMLParser):
 
     def best_path(self) -> str:
         """Path of the container with the most text near it."""
-        return self.containers[max(range(len(self.scores)), key=self.scores.__getitem__)][1]
+        scores = [0.0] * len(self.containers)
+        for container, text, linked in self.blocks:
+            score = 0.0 if linked else float(len(text))
+            while container >= 0 and score >= 1:
+                scores[container] += score
+                container, score = self.containers[container][0], score / 2
+        return self.containers[max(range(len(scores)), key=scores.__getitem__)][1]
 
     def text_at(self, path: str) -> str:
         """The blocks inside containers of that path, joined by spaces."""
         inside = []
         for parent, own in self.containers:
             inside.append(own == path or (parent >= 0 and inside[parent]))
-        return " ".join(text for container, text in self.blocks if inside[container])
+        return " ".join(text for container, text, _ in self.blocks if inside[container])
 
 
 def host_of(url: str) -> Column:

@@ -15,7 +15,7 @@ from sensorwatch.llm.near_texts import drop_near_duplicates, near_duplicates
 from sensorwatch.llm.near_vectors import near_duplicate_vectors
 from sensorwatch.llm.nearest import nearest_vectors
 from sensorwatch.llm.packing import default_tokenizer, pack
-from sensorwatch.llm.page_text import extract_main_text
+from sensorwatch.llm.page_text import PageReader, extract_main_text
 from sensorwatch.llm.personal_data import find_personal_data, mask_personal_data, span_list
 from sensorwatch.llm.quality import keep_good_documents
 from sensorwatch.llm.sharding import shard_documents
@@ -170,6 +170,22 @@ def test_page_text_follows_the_hosts_path(spark):
     assert sorted((r.page_id, r.text) for r in found) == [(1, "T1 & x One two three four"), (2, "T2 & x One two three four"), (3, ""), (4, "plain text"), (4, "plain text")]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<div class="content-sidebar-wrap"><article>{}</article></div>',
+        '<div class="site has-sidebar"><div class="post">{}</div></div>',
+        '<div class="sidebar"><article>{}</article></div><div class="comments">' + "a long comment " * 50 + "</div>",
+        '<main><div class="widget">{}</div><div class="share-buttons">share</div></main>',
+        '<form id="page"><div class="ad">buy</div><div id="text">{}</div></form>',
+    ],
+)
+def test_wrappers_and_headings_named_like_menus_keep_their_text(page):
+    text = '<h2 id="search">Search</h2><section id="related-work"><p>Some older work</p></section><div class="ad">buy</div><p id="share">and more of it</p>'
+    reader = PageReader(f"<body><nav>menu</nav>{page.format(text)}</body>")
+    assert reader.text_at(reader.best_path()) == "Search Some older work and more of it"
+
+
 def test_mixing_repeats_documents_at_their_rate(spark):
     docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("t").alias("text"), F.when(F.col("id") % 2 == 0, "a").alias("source"))
     rates = spark.createDataFrame([("a", 0.5), (None, 450.0)], "source string, rate double")

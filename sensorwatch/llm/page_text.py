@@ -1,8 +1,9 @@
 """Main text of web pages by the container path that a host's pages agree on.
 
-Every page scores its containers by the text directly in their blocks.  Each
-page votes for the path (tags with classes, numbers generalised) of its best
-one; the pages of a host then are read at the path with the most votes.
+Every page scores its containers by the text directly in their blocks, and
+widens the best one to the whole article around it.  Each page votes for the
+path (tags with classes, numbers generalised) of that; the pages of a host
+then are read at the path with the most votes.
 """
 
 import re
@@ -206,14 +207,39 @@ class PageReader(HTMLParser):
                 self.linked += len(data)
 
     def best_path(self) -> str:
-        """Path of the container with the most text near it."""
+        """Path of the article around the container with the most text near it."""
         scores = [0.0] * len(self.containers)
         for container, text, linked in self.blocks:
             score = 0.0 if linked else float(len(text))
             while container >= 0 and score >= 1:
                 scores[container] += score
                 container, score = self.containers[container][0], score / 2
-        return self.containers[max(range(len(scores)), key=scores.__getitem__)][1]
+        return self.containers[self._article_around(max(range(len(scores)), key=scores.__getitem__))][1]
+
+    def _article_around(self, best: int) -> int:
+        """The article or main element around a container, or else the outermost one that adds only unlinked text."""
+        around = [best]
+        while (parent := self.containers[around[-1]][0]) >= 0:
+            around.append(parent)
+        tags = [self.containers[c][1].rpartition("/")[2].partition(".")[0] for c in around]
+        for tag in ("article", "main"):
+            if tag in tags:
+                return around[tags.index(tag)]
+        own = [0] * len(self.containers)
+        texts, links = own[:], own[:]
+        for container, _, linked in self.blocks:
+            own[container] += 1
+            while container >= 0:
+                texts[container] += 1
+                links[container] += linked
+                container = self.containers[container][0]
+        for container, tag in zip(around[1:], tags[1:]):
+            # the page's body has more than the article in it, unless they share its text
+            if links[container] > links[best] or tag in ("", "body") and not own[container]:
+                break
+            if texts[container] > texts[best]:
+                best = container
+        return best
 
     def text_at(self, path: str) -> str:
         """The blocks inside containers of that path, joined by spaces."""

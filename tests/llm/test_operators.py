@@ -186,6 +186,15 @@ def test_wrappers_and_headings_named_like_menus_keep_their_text(page):
     assert reader.text_at(reader.best_path()) == "Search Some older work and more of it"
 
 
+@pytest.mark.parametrize("page", ["<article>{}</article>", '<main><div class="post">{}</div></main>', '<div class="page"><div class="post">{}</div></div>'])
+def test_heading_and_lead_around_a_large_block_belong_to_the_article(spark, page):
+    text = f'<h1>Title</h1><p>{"lead " * 40}</p><div class="text">{"body " * 300}</div><div class="text">end</div>'
+    html = f'<body><div class="top"><a href="/">home</a></div>{page.format(text)}<div class="motto">We write</div></body>'
+    rows = [(i, f"http://h.example/{i}", html) for i in range(3)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert [r.text.split() for r in found] == [["Title", *["lead"] * 40, *["body"] * 300, "end"]] * 3
+
+
 def test_mixing_repeats_documents_at_their_rate(spark):
     docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("t").alias("text"), F.when(F.col("id") % 2 == 0, "a").alias("source"))
     rates = spark.createDataFrame([("a", 0.5), (None, 450.0)], "source string, rate double")

@@ -18,7 +18,7 @@ from sensorwatch.llm.packing import default_tokenizer, pack
 from sensorwatch.llm.page_text import PageReader, extract_main_text
 from sensorwatch.llm.personal_data import find_personal_data, mask_personal_data, span_list
 from sensorwatch.llm.quality import keep_good_documents
-from sensorwatch.llm.sharding import shard_documents
+from sensorwatch.llm.sharding import propagate_labels, shard_documents
 from sensorwatch.llm.tokens import WordTokenizer
 from sensorwatch.llm.toxicity import fit_toxicity, score_toxicity
 from tests.conftest import data_dir
@@ -127,6 +127,30 @@ def test_shards_are_even_gapless_and_keep_equal_texts_together(spark, texts):
     given = dict(enumerate(texts * 4))
     assert all(r.text_crc32 == zlib.crc32((given[r.doc_id] or "").encode()) for r in rows)
     assert all(r.size == len((given[r.doc_id] or "").encode()) + 1 for r in rows)
+    together = defaultdict(set)
+    for r in rows:
+        together[given[r.doc_id] or ""].add(r.shard)
+    # every text has copies, so making the counts even may cut a group at each shard's end
+    assert sum(len(found) > 1 for found in together.values()) <= 4
+
+
+def test_groups_of_equal_texts_that_fit_share_a_shard(spark):
+    copies = [400, 300, 200, 150, 30, 30, *[2] * 100]
+    texts = [f"group {i}" for i, n in enumerate(copies) for _ in range(n)] + [f"single {i}" for i in range(690)]
+    rows = shard_documents(_documents(spark, texts), shards=4).collect()
+    assert sorted(Counter(r.shard for r in rows).values()) == [500] * 4
+    found = defaultdict(set)
+    for r in rows:
+        found[texts[r.doc_id]].add(r.shard)
+    assert len(found) == len(copies) + 690 and all(len(shards) == 1 for shards in found.values())
+
+
+def test_documents_in_several_groups_move_to_their_neighbours(spark):
+    links = [(i, i // 10) for i in range(200)] + [(i, 100 + i // 20) for i in range(200)]
+    nodes = spark.range(400)
+    placed = propagate_labels(nodes, spark.createDataFrame(links, "id long, hub long"), shards=4).collect()
+    shard = {r.id: r.shard for r in placed}
+    assert len(placed) == 400 and all(len({shard[i] for i in range(k, k + 20)}) == 1 for k in range(0, 200, 20))
 
 
 def test_packing_restores_every_document(spark, texts):

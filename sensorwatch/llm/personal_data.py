@@ -14,7 +14,9 @@ LEAST_SCORE = 0.6
 CONTEXT_LENGTH = 40
 
 #: In the order in which spans at the same place are listed.
-KINDS = ["email", "ip", "card", "phone", "iban", "local_phone"]
+KINDS = ["email", "ip", "card", "phone", "iban", "local_phone", "inner_card"]
+#: What masked spans are replaced by, if not by their kind's name.
+LABELS = {"inner_card": "card"}
 
 #: What each kind's spans look like.
 PATTERNS = {
@@ -25,6 +27,20 @@ PATTERNS = {
     "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])",
     "local_phone": r"(?<![0-9A-Za-z+])\(?0[0-9](?:[\x20()/.-]{0,2}[0-9]){6,12}(?![0-9A-Za-z])",
 }
+#: Letters and digits after the check digits of each country's account numbers.
+ACCOUNT_LENGTHS = {
+    11: "NO", 12: "BE|BI", 14: "DK|FI|FO|GL|NL|FK|SD", 15: "MK|SI", 16: "AT|BA|EE|KZ|LT|LU|XK|MN", 17: "CH|CR|HR|LI|LV", 18: "BG|BH|DE|GB|GE|IE|ME|RS|VA",
+    19: "AE|GI|IL|IQ|OM|SO|TL", 20: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 21: "LY|PT|ST", 22: "IS|TR", 23: "DJ|FR|GR|IT|MC|MR|SM", 24: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    25: "BR|EG|PS|QA|UA", 26: "JO|KW|MU|YE", 27: "MT|SC", 28: "LC", 29: "RU",
+}
+#: Numbers of a fixed form, sought at every place where one can begin, also inside a longer match that failed its test.
+INNER_PATTERNS = {
+    "iban": r"(?<![A-Za-z0-9])(?:" + "|".join(rf"(?:{c})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n}}}" for n, c in ACCOUNT_LENGTHS.items()) + ")(?![A-Za-z0-9])",
+    # no issuer's numbers begin with 0, 1, 20 or 21, but years do
+    "inner_card": r"(?<![0-9])(?!0|1|20|21)[0-9]{4}(?:([\x20-]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}|([\x20-]?)[0-9]{6}\2[0-9]{5})(?![0-9])",
+}
+#: The longest text that one of these matches.
+INNER_LENGTH = 64
 #: A text without this has no span of the kind.
 SIGNS = {
     "email": "@",
@@ -33,6 +49,7 @@ SIGNS = {
     "phone": r"\+[0-9]",
     "iban": r"[A-Z]{2}[0-9]{2}\x20?[A-Z0-9]",
     "local_phone": r"0[0-9][\x20()/.0-9-]{6}",
+    "inner_card": r"[0-9]{4}[\x20-]?[0-9]{4}[0-9\x20-]{7}",
 }
 #: Words that make a nearby number more likely to be of the kind.
 CONTEXT = {
@@ -40,7 +57,7 @@ CONTEXT = {
     "local_phone": r"(?i)\b(phone|tel|telefon|telephone|téléphone|teléfono|mobile|mobil|call|fax)\b",
 }
 #: The score of a span that passes its kind's test, without context words.
-SCORES = {"email": 0.9, "ip": 0.7, "card": 0.9, "phone": 0.7, "iban": 0.8, "local_phone": 0.3}
+SCORES = {"email": 0.9, "ip": 0.7, "card": 0.9, "phone": 0.7, "iban": 0.8, "local_phone": 0.3, "inner_card": 0.9}
 CONTEXT_BONUS = 0.4
 
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
@@ -73,7 +90,7 @@ def _passes(kind: str, match: Column) -> Column:
     digits = F.regexp_replace(match, "[^0-9]", "")
     if kind == "ip":
         return match.rlike(rf"^{_OCTET}(?:\.{_OCTET}){{3}}$")
-    if kind == "card":
+    if kind in ("card", "inner_card"):
         return F.length(digits).between(14, 19) & luhn(digits)
     if kind == "phone":
         return F.length(digits).between(10, 15)
@@ -103,17 +120,46 @@ def _spans(text: Column, kind: str) -> Column:
     return F.when(text.rlike(SIGNS[kind]), found).otherwise(empty)
 
 
+def _inner_spans(text: Column, kind: str, known: Column) -> Column:
+    """Spans of a fixed form that pass their test and overlap none of the ``known`` ones."""
+    pattern = INNER_PATTERNS[kind]
+    # the space keeps a match at the very beginning apart from the piece before it
+    pieces = F.split(F.concat(F.lit(" "), text), f"(?={pattern})", -1)
+    empty = F.array().cast("array<struct<start:int,rank:int,end:int,score:double>>")
+
+    def add(state: Column, piece: Column) -> Column:
+        start = state["at"]
+        match = F.regexp_extract(F.substring(text, start + 1, F.lit(INNER_LENGTH)), f"^{pattern}", 0)
+        end = start + F.length(match)
+        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"), F.lit(SCORES[kind]).alias("score"))
+        free = ~F.exists(F.concat(known, state["spans"]), lambda s: (s["start"] < end) & (s["end"] > start))
+        accepted = (match != "") & free & _passes(kind, match)
+        return F.struct((start + F.length(piece)).alias("at"), F.when(accepted, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
+
+    # each piece but the first begins with a match
+    first = F.struct((F.length(F.element_at(pieces, 1)) - 1).alias("at"), empty.alias("spans"))
+    found = F.aggregate(F.slice(pieces, F.lit(2), F.size(pieces)), first, add, lambda state: state["spans"])
+    return F.when(text.rlike(SIGNS[kind]), found).otherwise(empty)
+
+
 def find_personal_data(documents: DataFrame) -> DataFrame:
     """``documents`` with ``spans``: the personal data in each text.
 
     ``spans`` is an array of ``start``, ``rank``, ``end`` and ``score``, in
     code points with an exclusive end, sorted by start and then by kind
     (``rank`` counts in KINDS).  Spans of one kind do not overlap, those of
-    different kinds may.  A NULL or empty text has none.  A column named
+    different kinds may.  An ``inner_card`` is a card number inside a longer run
+    of digits that is none as a whole.  A NULL or empty text has none.  A column named
     ``spans`` is replaced.
     """
     text = F.coalesce("text", F.lit(""))
-    return documents.withColumn("spans", F.array_sort(F.concat(*[_spans(text, kind) for kind in KINDS])))
+    found = documents.withColumn("spans", F.concat(*[_spans(text, kind) for kind in PATTERNS]))
+
+    def known(kind: str) -> Column:
+        return F.filter("spans", lambda s: s["rank"] == KINDS.index(kind))
+
+    inner = [_inner_spans(text, "iban", known("iban")), _inner_spans(text, "inner_card", known("card"))]
+    return found.withColumn("spans", F.array_sort(F.concat("spans", *inner)))
 
 
 def span_list(spans: Column) -> Column:
@@ -139,7 +185,7 @@ def mask_personal_data(documents: DataFrame) -> DataFrame:
 
     empty = F.array().cast("array<struct<start:int,rank:int,end:int,score:double>>")
     merged = found.withColumn("spans", F.aggregate("spans", empty, merge))
-    labels = F.array(*[F.lit(f"[{kind.upper()}]") for kind in KINDS])
+    labels = F.array(*[F.lit(f"[{LABELS.get(kind, kind).upper()}]") for kind in KINDS])
     spans, text = F.col("spans"), F.col("text")
 
     def replaced(span: Column, i: Column) -> Column:

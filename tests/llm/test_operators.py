@@ -186,6 +186,15 @@ def test_personal_data_spans(spark):
     assert [r.text for r in masked[5:]] == ["", None] and masked[0].__fields__ == docs.columns
 
 
+def test_numbers_inside_longer_runs_are_found(spark):
+    # numbers are made up or issuers' test numbers
+    texts = ["DE89 3704 0044 0532 0130 00 BIC", "card 4111 1111 1111 1111 12/25", "4111-1111-1111-1112-12", "é 12 3782 822463 10005 99", "1234 4111 1111 1111 1111 5555 5555 5555 4444"]
+    docs = _documents(spark, texts)
+    found = [r[0] for r in find_personal_data(docs).orderBy("doc_id").select(span_list(F.col("spans"))).collect()]
+    assert found == ["iban:0:27", "inner_card:5:24", "", "inner_card:5:22", "inner_card:5:24,inner_card:25:44"]
+    assert [r.text for r in mask_personal_data(docs).orderBy("doc_id").collect()][:2] == ["[IBAN] BIC", "card [CARD] 12/25"]
+
+
 def test_page_text_follows_the_hosts_path(spark):
     page = '<body><nav>menu</nav><div class="cookie-notice">ok?</div><article class="post-{0}"><h1>T{0} &amp; x</h1><p>One <b>tw</b>o\n three<p>four<form>no</form></article><div class="comments"><p>{1}</p></div><footer>f</footer>'
     short = page.format(2, "a long comment " * 50)

@@ -56,6 +56,8 @@ CONTEXT = {
     "iban": r"(?i)\b(iban|account|konto|compte|cuenta|bank)\b",
     "local_phone": r"(?i)\b(phone|tel|telefon|telephone|téléphone|teléfono|mobile|mobil|call|fax)\b",
 }
+#: Between two numbers of a list, of which the second is of the first one's kind.
+LISTED = r"(?i)^[^\p{L}\p{N}]*(?:(?:and|or|und|oder|et|ou|y|o)[^\p{L}\p{N}]+)?$"
 #: The score of a span that passes its kind's test, without context words.
 SCORES = {"email": 0.9, "ip": 0.7, "card": 0.9, "phone": 0.7, "iban": 0.8, "local_phone": 0.3, "inner_card": 0.9}
 CONTEXT_BONUS = 0.4
@@ -107,16 +109,17 @@ def _spans(text: Column, kind: str) -> Column:
     def add(state: Column, found: Column) -> Column:
         start = state["at"] + F.length(found["0"])
         end = start + F.length(found["1"])
-        score = F.lit(SCORES[kind])
+        score, nearby = F.lit(SCORES[kind]), F.lit(False)
         if kind in CONTEXT:
-            nearby = F.right(found["0"], F.lit(CONTEXT_LENGTH)).rlike(CONTEXT[kind])
+            nearby = F.right(found["0"], F.lit(CONTEXT_LENGTH)).rlike(CONTEXT[kind]) | (state["listed"] & found["0"].rlike(LISTED))
             score = score + F.when(nearby, CONTEXT_BONUS).otherwise(0.0)
         span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"), score.alias("score"))
         accepted = _passes(kind, found["1"]) & (score >= LEAST_SCORE)
-        return F.struct(end.alias("at"), F.when(accepted, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
+        spans = F.when(accepted, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
+        return F.struct(end.alias("at"), (accepted & nearby).alias("listed"), spans.alias("spans"))
 
     pairs = F.arrays_zip(F.slice(pieces, F.lit(1), F.size(matches)).alias("0"), matches.alias("1"))
-    found = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("spans")), add, lambda state: state["spans"])
+    found = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.lit(False).alias("listed"), empty.alias("spans")), add, lambda state: state["spans"])
     return F.when(text.rlike(SIGNS[kind]), found).otherwise(empty)
 
 

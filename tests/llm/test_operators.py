@@ -195,6 +195,14 @@ def test_numbers_inside_longer_runs_are_found(spark):
     assert [r.text for r in mask_personal_data(docs).orderBy("doc_id").collect()][:2] == ["[IBAN] BIC", "card [CARD] 12/25"]
 
 
+def test_all_numbers_of_a_list_share_its_context(spark):
+    # numbers are made up
+    docs = _documents(spark, ["Tel. 030 1234567, 030 7654321 or 040 1234567; order 030 1234567", "030 1234567, 030 7654321"])
+    assert [r.text for r in mask_personal_data(docs).orderBy("doc_id").collect()] == [
+        "Tel. [LOCAL_PHONE], [LOCAL_PHONE] or [LOCAL_PHONE]; order 030 1234567", "030 1234567, 030 7654321"
+    ]
+
+
 def test_page_text_follows_the_hosts_path(spark):
     page = '<body><nav>menu</nav><div class="cookie-notice">ok?</div><article class="post-{0}"><h1>T{0} &amp; x</h1><p>One <b>tw</b>o\n three<p>four<form>no</form></article><div class="comments"><p>{1}</p></div><footer>f</footer>'
     short = page.format(2, "a long comment " * 50)

@@ -27,8 +27,8 @@ BANDS, ROWS = 42, 6
 #: Minima kept to estimate similarities, those of the bands among them.
 MINIMA = 2 * BANDS * ROWS
 #: Pairs whose minima agree this much less than the threshold asks are not
-#: compared in full: over 3 standard deviations of the estimate.
-MARGIN = 0.06
+#: compared in full: 5 standard deviations of the estimate.
+MARGIN = 0.09
 #: Texts of a bucket that one task compares with each other.
 BLOCK_ROWS = 2048
 

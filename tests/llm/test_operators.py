@@ -3,6 +3,7 @@ against brute force, exact round trips or held-out labels."""
 
 import zlib
 from collections import Counter, defaultdict
+from math import ceil, comb
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from sensorwatch.llm import jobs
 from sensorwatch.llm.components import components
 from sensorwatch.llm.mixing import mix, mix_sources
-from sensorwatch.llm.near_texts import drop_near_duplicates, near_duplicates
+from sensorwatch.llm.near_texts import MARGIN, MINIMA, drop_near_duplicates, near_duplicates
 from sensorwatch.llm.near_vectors import near_duplicate_vectors
 from sensorwatch.llm.nearest import nearest_vectors
 from sensorwatch.llm.packing import default_tokenizer, pack
@@ -63,6 +64,13 @@ def test_near_duplicates_match_brute_force(spark, texts, width):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_estimates_lose_fewer_pairs_than_bands():
+    def below(n, least):
+        return sum(comb(n, k) * 0.8**k * 0.2 ** (n - k) for k in range(ceil(n * least)))
+
+    assert below(MINIMA, 0.8 - MARGIN) + below(MINIMA // 6, 0.8 - 3 * MARGIN) < 1 / 350_000
+
+
 def test_dropping_near_duplicates_keeps_first_documents_and_columns(spark, texts):
     kept = drop_near_duplicates(_documents(spark, texts))
     assert kept.columns == ["doc_id", "text", "source", "bucket", "copies"]

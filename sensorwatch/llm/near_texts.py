@@ -23,7 +23,10 @@ from sensorwatch.llm.shingles import mixed, shingle_sets
 from sensorwatch.llm.storage import stored
 
 #: A pair at similarity 0.8 shares none of 42 bands of 6 minima once in 350,000.
+#: Lower thresholds take fewer minima a band, so that as few pairs are missed.
 BANDS, ROWS = 42, 6
+#: The largest part of the pairs at the threshold that may share no band.
+MISSED = 1e-5
 #: Minima kept to estimate similarities, those of the bands among them.
 MINIMA = 2 * BANDS * ROWS
 #: Pairs whose minima agree this much less than the threshold asks are not
@@ -39,7 +42,15 @@ _ADDENDS = _random.integers(1, 1 << 63, MINIMA, dtype=np.uint64)
 SKETCH_SCHEMA = "doc_id long, n_shingles long, set_key binary, bands array<long>, minima binary"
 
 
-def sketches(documents: DataFrame, width: int) -> DataFrame:
+def band_rows(percent: int) -> int:
+    """Minima in a band with which pairs of that similarity share one."""
+    for rows in range(ROWS, 0, -1):
+        if (1 - (percent / 100) ** rows) ** BANDS <= MISSED:
+            return rows
+    raise ValueError(f"texts that share only {percent}% cannot be found by {BANDS} bands")
+
+
+def sketches(documents: DataFrame, width: int, band: int = ROWS) -> DataFrame:
     """Set size, set fingerprint, band keys and 8-bit minima of each text with words."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,7 +62,7 @@ def sketches(documents: DataFrame, width: int) -> DataFrame:
                 for k in range(MINIMA):
                     minima[:, k] = np.minimum.reduceat(values * _FACTORS[k] + _ADDENDS[k], begins)
                 minima = mixed(minima)
-                bands = minima[:, : BANDS * ROWS].reshape(len(rows), BANDS, ROWS) * _FACTORS[:ROWS]
+                bands = minima[:, : BANDS * band].reshape(len(rows), BANDS, band) * _FACTORS[:band]
                 bands = mixed(bands.sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
                 sizes = np.diff(starts)
                 keys = np.stack([np.add.reduceat(mixed(values ^ a), begins) for a in _ADDENDS[:2]], axis=1)
@@ -192,11 +203,12 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
 
     Documents without words or text are classes of their own, with 0
     shingles.  ``doc_id`` must be unique and not NULL; rows without one are
-    left out.  Other columns are not read.
+    left out.  Other columns are not read.  A ``percent`` too low for the
+    bands is refused.
     """
     documents = documents.where("doc_id IS NOT NULL")
-    least = percent / 100 - MARGIN
-    facts = stored(sketches(documents, width), "near-sketches")
+    least = percent / 100 - max(MARGIN, 5 * (percent / 100 * (1 - percent / 100) / MINIMA) ** 0.5)
+    facts = stored(sketches(documents, width, band_rows(percent)), "near-sketches")
     smallest = F.min(F.struct("doc_id", "bands", "minima")).alias("first")
     sketched = stored(facts.groupBy("set_key").agg(smallest).select("set_key", "first.*"), "near-sets")
 

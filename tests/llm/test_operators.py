@@ -64,6 +64,14 @@ def test_near_duplicates_match_brute_force(spark, texts, width):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_pairs_at_a_lower_threshold_are_found(spark):
+    halves = [" ".join(f"w{i}x{k}" for k in range(start, start + 30)) for i in range(30) for start in (0, 10)]
+    found = near_duplicates(_documents(spark, halves), width=1, percent=50).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(60)}
+    with pytest.raises(ValueError):
+        near_duplicates(_documents(spark, halves), percent=10)
+
+
 def test_estimates_lose_fewer_pairs_than_bands():
     def below(n, least):
         return sum(comb(n, k) * 0.8**k * 0.2 ** (n - k) for k in range(ceil(n * least)))

@@ -113,7 +113,7 @@ def pack(documents: DataFrame, tokenizer_path: str, length: int = LENGTH) -> Dat
                 done = sizes[first - 1] if first else 0
                 last = max(first + 1, int(np.searchsorted(sizes, done + CHARS_AT_ONCE, "right")))
                 some = batch.slice(first, last - first)
-                texts = [encoder.ids(t or "") for t in some.column(1).to_pylist()]
+                texts = encoder.encode([t or "" for t in some.column(1).to_pylist()])
                 pieces, used = _pieces(some.column(0), texts, ends_sentence, length, next_id)
                 next_id += used
                 yield pieces

@@ -1,15 +1,17 @@
 """Token ids of whole texts, with each worker encoding a recurring word once."""
 
+import json
 import re
 import unicodedata
 from itertools import chain
 
 import numpy as np
+import regex
 import tiktoken
 from tokenizers import Tokenizer, pre_tokenizers
 
-#: Words kept by a worker before it starts afresh.
-CACHED_WORDS = 250_000
+#: Words after which a worker forgets those it has not met lately.
+CACHED_WORDS = 150_000
 
 WORD_END = "</w>"
 _SAMPLE_TEXTS = ("Ab", "ab.", ".", "DON'T go, é1\n")
@@ -31,48 +33,59 @@ class WordTokenizer:
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         vocabulary = self.tokenizer.get_vocab()
-        self.by_word = len(vocabulary) <= 1 << 16 and all(c + WORD_END in vocabulary for c in "az.")
+        words = re.search(r'"Split","pattern":{"Regex":("(?:[^"\\]|\\.)*")},"behavior":"Removed","invert":true', self.tokenizer.to_str())
+        self.by_word = bool(words) and len(vocabulary) <= 1 << 16 and all(c + WORD_END in vocabulary for c in "az.")
         if self.by_word:
+            self.word = regex.compile(json.loads(words[1]))
             self.fast = tiktoken.Encoding(
-                "words", pat_str="[^\0]+\0", mergeable_ranks=_as_bytes(vocabulary), special_tokens={}
+                "words", pat_str="\n|[^\0\n]+\0", mergeable_ranks=_as_bytes(vocabulary), special_tokens={}
             )
-            self.ends_word = np.array([t.endswith(WORD_END) for t in sorted(vocabulary, key=vocabulary.get)])
-            self.by_word = all(self._by_word(t).tolist() == self._whole(t).tolist() for t in _SAMPLE_TEXTS)
+            self.line_end = self.fast.encode_single_token("\n")
+            self.by_word = all(self.ids(t).tolist() == self._whole(t).tolist() for t in _SAMPLE_TEXTS)
 
     def ids(self, text: str) -> np.ndarray:
         """The text's ids as 32-bit numbers."""
-        return self._by_word(text) if self.by_word and not _SPECIAL.search(text) else self._whole(text)
+        return self.encode([text])[0]
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Each text's ids as 32-bit numbers; words new to the worker are encoded together."""
+        pieces = [
+            unicodedata.normalize("NFC", text).lower().split() if self.by_word and not _SPECIAL.search(text) else None for text in texts
+        ]
+        self._know(set(chain.from_iterable(filter(None, pieces))))
+        find = self.known.__getitem__
+        return [
+            self._whole(text) if found is None else np.frombuffer(b"".join(map(find, found)), np.uint16).astype("<u4")
+            for text, found in zip(texts, pieces)
+        ]
 
     def _whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
-    def _by_word(self, text: str) -> np.ndarray:
-        pieces = unicodedata.normalize("NFC", text).lower().split()
+    def _know(self, pieces: set[str]) -> None:
+        """Make sure that all ``pieces`` are known.
+
+        When the known ones are many, those not used since the last such time
+        are forgotten, so that frequent words stay.
+        """
         if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = list(set(pieces).difference(self.known))
-        if new:
+            self.older, self.known = self.known, {}
+        new = pieces.difference(self.known)
+        kept = new.intersection(self.older)
+        self.known.update(zip(kept, map(self.older.__getitem__, kept)))
+        if new := list(new - kept):
             self._learn(new)
-        return np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), np.uint16).astype("<u4")
 
     def _learn(self, pieces: list[str]) -> None:
-        """Encode pieces between white space, each one or more words."""
-        words = [self._words(piece) for piece in pieces]
-        ids = np.array(self.fast.encode_ordinary("".join(w + "\0" for w in chain.from_iterable(words))), np.uint16)
-        ends = np.flatnonzero(self.ends_word[ids]) + 1
-        ends = ends[np.cumsum([len(w) for w in words]) - 1].tolist()
-        raw, start = ids.tobytes(), 0
-        for piece, end in zip(pieces, ends):
-            self.known[piece] = raw[2 * start : 2 * end]
-            start = end
-
-    def _words(self, piece: str) -> list[str]:
-        if piece.isalpha():
-            return [piece]
-        if piece[-1] in ".,;:!?" and piece[:-1].isalpha():
-            return [piece[:-1], piece[-1]]
-        return [piece[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(piece)]
+        """Encode pieces between white space, each one or more words, as lines of one text."""
+        lines = self.word.sub("\\g<0>\0", "\n".join(pieces))
+        ids = self.fast.encode_to_numpy(lines + "\n", disallowed_special=())
+        ends = np.flatnonzero(ids == self.line_end)
+        raw = ids.astype(np.uint16).tobytes()
+        starts = [0, *(2 * ends + 2).tolist()]
+        self.known.update(zip(pieces, map(raw.__getitem__, map(slice, starts, (2 * ends).tolist()))))
 
     def ending_in(self, marks: str) -> np.ndarray:
         """For each id, whether its token's text ends in one of ``marks``."""
@@ -82,17 +95,22 @@ class WordTokenizer:
         return ends
 
 
-def _as_bytes(vocabulary: dict[str, int]) -> dict[bytes, int]:
-    """The vocabulary's tokens as UTF-8, the end of a word as a zero byte.
+def byte_letters() -> dict[str, int]:
+    """The byte that each letter of a byte-level vocabulary stands for.
 
-    Byte-level vocabularies write each byte as a letter; the letters are read
-    off characters of every length that UTF-8 has.
+    The letters are read off characters of every length that UTF-8 has.
     """
     letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
     byte_of = {}
     for code in chain(range(0x800), range(0x800, 0xD800, 0x40), range(0xE000, 0x110000, 0x400)):
         shown = "".join(word for word, _ in letters.pre_tokenize_str(chr(code)))
         byte_of.update(zip(shown, chr(code).encode()))
+    return byte_of
+
+
+def _as_bytes(vocabulary: dict[str, int]) -> dict[bytes, int]:
+    """The vocabulary's tokens as UTF-8, the end of a word as a zero byte."""
+    byte_of = byte_letters()
     found = {}
     for token, token_id in vocabulary.items():
         text = token.removesuffix(WORD_END)

@@ -8,6 +8,7 @@ returns the whole result.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorwatch.llm import bpe
 from sensorwatch.llm.labelled import fold
 from sensorwatch.llm.mixing import mix_sources
 from sensorwatch.llm.near_texts import near_duplicates
@@ -97,3 +98,12 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", *[count(kind) for kind in BASE_KINDS], F.sha2(span_list(base), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans")
     )
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count of every document, with checksums of its ids and of what they decode to."""
+    tokens = bpe.decode(bpe.encode(read_table(spark, folder, "documents"), default_tokenizer()), default_tokenizer())
+    listed = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return tokens.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
+    )

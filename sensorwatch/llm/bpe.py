@@ -119,12 +119,16 @@ class StreamDecoder:
             raise ValueError(f"no stream decoder for {decoder['type']}")
         self.by_byte = decoder is not None
         vocabulary = loaded.get_vocab()
-        self.tokens = [""] * (max(vocabulary.values()) + 1)
+        tokens = [b""] * (max(vocabulary.values()) + 1)
+        byte_of = byte_letters() if self.by_byte else {}
         for token, token_id in vocabulary.items():
-            self.tokens[token_id] = token
-        if self.by_byte:
-            byte_of = byte_letters()
-            self.tokens = [bytes(byte_of[c] for c in t) if all(c in byte_of for c in t) else t.encode() for t in self.tokens]
+            if not self.by_byte:
+                tokens[token_id] = b" " + token.encode()
+            elif all(c in byte_of for c in token):
+                tokens[token_id] = bytes(byte_of[c] for c in token)
+            else:
+                tokens[token_id] = token.encode()
+        self.tokens = pa.array(tokens, pa.large_binary())
         self.restart()
 
     def restart(self) -> None:
@@ -133,12 +137,14 @@ class StreamDecoder:
 
     def feed(self, ids: np.ndarray) -> str:
         """The text that is certain after these ids."""
-        tokens = map(self.tokens.__getitem__, ids.tolist())
-        if self.by_byte:
-            return self.open.decode(b"".join(tokens))
-        text = " " * (self.begun and len(ids) > 0) + " ".join(tokens)
-        self.begun = self.begun or len(ids) > 0
-        return text
+        if not len(ids):
+            return ""
+        found = self.tokens.take(pa.array(ids))
+        _, ends, data = found.buffers()
+        text = self.open.decode(memoryview(data)[: np.frombuffer(ends, np.int64)[len(ids)]])
+        first = 0 if self.begun or self.by_byte else 1
+        self.begun = True
+        return text[first:]
 
     def finish(self) -> str:
         """The rest of the text; the next ids begin a new one."""

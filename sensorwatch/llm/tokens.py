@@ -73,9 +73,9 @@ class WordTokenizer:
         if len(self.known) > CACHED_WORDS:
             self.older, self.known = self.known, {}
         new = pieces.difference(self.known)
-        kept = new.intersection(self.older)
+        kept = list(filter(self.older.__contains__, new))
         self.known.update(zip(kept, map(self.older.__getitem__, kept)))
-        if new := list(new - kept):
+        if new := list(new.difference(kept)):
             self._learn(new)
 
     def _learn(self, pieces: list[str]) -> None:

@@ -10,11 +10,12 @@ import pyarrow.compute as pc
 def slices(batch: pa.RecordBatch, column: int, size: int) -> Iterator[pa.RecordBatch]:
     """The batch's rows in order, some at a time.
 
-    The texts or lists in ``column`` of a slice have about ``size`` characters
-    or items together; a larger one is taken alone.
+    The texts, binary values or lists in ``column`` of a slice have about
+    ``size`` characters, bytes or items together; a larger one is taken alone.
     """
     values = batch.column(column)
-    lengths = pc.utf8_length(values) if pa.types.is_string(values.type) or pa.types.is_large_string(values.type) else pc.list_value_length(values)
+    measure = pc.utf8_length if pa.types.is_string(values.type) else pc.binary_length if pa.types.is_binary(values.type) else pc.list_value_length
+    lengths = measure(values)
     ends = np.cumsum(pc.fill_null(lengths, 0).to_numpy(zero_copy_only=False))
     first = 0
     while first < len(batch):

@@ -11,6 +11,7 @@ text and ids themselves, both need the same memory for a text of any length.
 import codecs
 import json
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -157,6 +158,18 @@ class StreamDecoder:
         return "".join([*(self.feed(ids[i : i + WINDOW]) for i in range(0, len(ids), WINDOW)), self.finish()])
 
 
+@cache
+def loaded_encoder(path: str) -> StreamEncoder:
+    """The encoder of a tokenizer, loaded once per worker."""
+    return StreamEncoder(path)
+
+
+@cache
+def loaded_decoder(path: str) -> StreamDecoder:
+    """The decoder of a tokenizer, loaded once per worker."""
+    return StreamDecoder(path)
+
+
 def encode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """``doc_id`` and ``ids``, the token ids of each whole text.
 
@@ -165,7 +178,7 @@ def encode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = StreamEncoder(tokenizer_path)
+        encoder = loaded_encoder(tokenizer_path)
         for batch in batches:
             for some in slices(batch, 1, AT_ONCE):
                 ids = encoder.encode_all([text or "" for text in some.column(1).to_pylist()])
@@ -181,7 +194,7 @@ def decode(tokens: DataFrame, tokenizer_path: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = StreamDecoder(tokenizer_path)
+        decoder = loaded_decoder(tokenizer_path)
         for batch in batches:
             for some in slices(batch, 1, AT_ONCE):
                 ids = some.column(1)

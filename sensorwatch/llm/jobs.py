@@ -8,7 +8,7 @@ returns the whole result.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorwatch.llm import bpe
+from sensorwatch.llm import alignment, bpe
 from sensorwatch.llm.labelled import fold
 from sensorwatch.llm.mixing import mix_sources
 from sensorwatch.llm.near_texts import near_duplicates
@@ -20,6 +20,7 @@ from sensorwatch.llm.personal_data import KINDS, find_personal_data, span_list
 from sensorwatch.llm.quality import LEAST_SCORE as LEAST_QUALITY
 from sensorwatch.llm.quality import fit_quality, score_quality
 from sensorwatch.llm.sharding import shard_documents
+from sensorwatch.llm.storage import stored
 from sensorwatch.llm.toxicity import LEAST_SCORE as LEAST_TOXICITY
 from sensorwatch.llm.toxicity import fit_toxicity, score_toxicity
 from sensorwatch.sources.tables import read_table
@@ -107,3 +108,11 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return tokens.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
     )
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' tokens of every document line up, with a checksum of the groups."""
+    aligned = stored(alignment.align(read_table(spark, folder, "documents"), *alignment.default_tokenizers()), "aligned-tokens")
+    found = alignment.describe(aligned, alignment.link_counts(aligned))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")

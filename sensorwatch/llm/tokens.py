@@ -21,6 +21,28 @@ _SAMPLE_TEXTS = ("Ab", "ab.", ".", "DON'T go, é1\n")
 _SPECIAL = re.compile(f"[^\x01-\x1b -{chr(0x36F)}{chr(0x2000)}-{chr(0x206F)}]|<\\|")
 
 
+class Memory:
+    """What a worker has found out about words, ``known`` by word.
+
+    When there are many, those not asked for since the last such time are
+    forgotten, so that frequent words stay.
+    """
+
+    def __init__(self, limit: int = CACHED_WORDS) -> None:
+        self.limit = limit
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def missing(self, words: set[str]) -> list[str]:
+        """Those of ``words`` that the caller must add to ``known``; the others are in it."""
+        if len(self.known) > self.limit:
+            self.older, self.known = self.known, {}
+        new = words.difference(self.known)
+        kept = list(filter(self.older.__contains__, new))
+        self.known.update(zip(kept, map(self.older.__getitem__, kept)))
+        return list(new.difference(kept))
+
+
 class WordTokenizer:
     """Encodes like the tokenizer in ``path``, without special tokens added.
 
@@ -32,8 +54,7 @@ class WordTokenizer:
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.words = Memory()
         vocabulary = self.tokenizer.get_vocab()
         words = re.search(r'"Split","pattern":{"Regex":("(?:[^"\\]|\\.)*")},"behavior":"Removed","invert":true', self.tokenizer.to_str())
         self.by_word = bool(words) and len(vocabulary) <= 1 << 16 and all(c + WORD_END in vocabulary for c in "az.")
@@ -54,8 +75,9 @@ class WordTokenizer:
         pieces = [
             unicodedata.normalize("NFC", text).lower().split() if self.by_word and not _SPECIAL.search(text) else None for text in texts
         ]
-        self._know(set(chain.from_iterable(filter(None, pieces))))
-        find = self.known.__getitem__
+        if new := self.words.missing(set(chain.from_iterable(filter(None, pieces)))):
+            self._learn(new)
+        find = self.words.known.__getitem__
         return [
             self._whole(text) if found is None else np.frombuffer(b"".join(map(find, found)), np.uint16).astype("<u4")
             for text, found in zip(texts, pieces)
@@ -64,20 +86,6 @@ class WordTokenizer:
     def _whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
-    def _know(self, pieces: set[str]) -> None:
-        """Make sure that all ``pieces`` are known.
-
-        When the known ones are many, those not used since the last such time
-        are forgotten, so that frequent words stay.
-        """
-        if len(self.known) > CACHED_WORDS:
-            self.older, self.known = self.known, {}
-        new = pieces.difference(self.known)
-        kept = list(filter(self.older.__contains__, new))
-        self.known.update(zip(kept, map(self.older.__getitem__, kept)))
-        if new := list(new.difference(kept)):
-            self._learn(new)
-
     def _learn(self, pieces: list[str]) -> None:
         """Encode pieces between white space, each one or more words, as lines of one text."""
         lines = self.word.sub("\\g<0>\0", "\n".join(pieces))
@@ -85,7 +93,7 @@ class WordTokenizer:
         ends = np.flatnonzero(ids == self.line_end)
         raw = ids.astype(np.uint16).tobytes()
         starts = [0, *(2 * ends + 2).tolist()]
-        self.known.update(zip(pieces, map(raw.__getitem__, map(slice, starts, (2 * ends).tolist()))))
+        self.words.known.update(zip(pieces, map(raw.__getitem__, map(slice, starts, (2 * ends).tolist()))))
 
     def ending_in(self, marks: str) -> np.ndarray:
         """For each id, whether its token's text ends in one of ``marks``."""
@@ -98,14 +106,15 @@ class WordTokenizer:
 def byte_letters() -> dict[str, int]:
     """The byte that each letter of a byte-level vocabulary stands for.
 
-    The letters are read off characters of every length that UTF-8 has.
+    The letters are read off characters of every length that UTF-8 has; bytes
+    that occur in no text stand for the letters of the same number.
     """
     letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
     byte_of = {}
     for code in chain(range(0x800), range(0x800, 0xD800, 0x40), range(0xE000, 0x110000, 0x400)):
         shown = "".join(word for word, _ in letters.pre_tokenize_str(chr(code)))
         byte_of.update(zip(shown, chr(code).encode()))
-    return byte_of
+    return byte_of | {chr(byte): byte for byte in set(range(256)).difference(byte_of.values())}
 
 
 def _as_bytes(vocabulary: dict[str, int]) -> dict[bytes, int]:

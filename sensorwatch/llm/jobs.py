@@ -23,6 +23,7 @@ from sensorwatch.llm.sharding import shard_documents
 from sensorwatch.llm.storage import stored
 from sensorwatch.llm.toxicity import LEAST_SCORE as LEAST_TOXICITY
 from sensorwatch.llm.toxicity import fit_toxicity, score_toxicity
+from sensorwatch.llm.whitening import fit_whitening, identity_error, whiten
 from sensorwatch.sources.tables import read_table
 
 #: Kinds of personal data whose spans depend on their own text alone.
@@ -116,3 +117,35 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     found = alignment.describe(aligned, alignment.link_counts(aligned))
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     return found.withColumn("groups_sha256", digest).drop("groups")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 32 strongest components of every embedding, freed of correlation and scaled to unit variance.
+
+    Embeddings are read in steps of 1/64.  Those that are NULL or hold NULL,
+    non-finite or astronomic numbers are left out, and so are those of another
+    length than most; repeated rows count as often as they occur.
+    ``deviation`` is NULL where the exact number does not fit a long.
+    """
+    finite = F.forall("embedding", lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float(1 << 40)))
+    sound = read_table(spark, folder, "embeddings").where(finite & (F.size("embedding") > 0))
+    lengths = sound.groupBy(F.size("embedding").alias("length")).agg(F.count("*").alias("n")).orderBy(F.desc("n"), F.desc("length")).first()
+    steps = F.transform(F.when(finite, F.col("embedding")), lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+    rows = sound.where(F.size("embedding") == (lengths["length"] if lengths else 0)).select("vec_id", steps.alias("x"))
+    model = fit_whitening(rows, "x")
+    whitened = whiten(rows, "x", model)
+    error = identity_error(whitened, len(model.eigenvalues), model.n)
+
+    sums = F.array(*[F.lit(int(s)) for s in model.sums]).cast("array<long>")
+    apart = F.zip_with("x", sums, lambda x, s: F.try_subtract(F.try_multiply(x, F.lit(model.n).cast("long")), s))
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    explained = F.array(*[F.lit(float(e / model.variance)) for e in model.eigenvalues]).cast("array<double>")
+    return whitened.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("place")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )

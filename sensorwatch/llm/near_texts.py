@@ -11,7 +11,7 @@ band, which joins large groups of copies; only then are texts that share a
 bucket but not yet a class compared, in tiles of bounded size.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,8 @@ MINIMA = 2 * BANDS * ROWS
 MARGIN = 0.09
 #: Texts of a bucket that one task compares with each other.
 BLOCK_ROWS = 2048
+#: Shingles of all those texts together, about; long texts come in smaller blocks.
+BLOCK_SHINGLES = 2_000_000
 
 _random = np.random.default_rng(8)
 _FACTORS = _random.integers(1, 1 << 63, MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -98,6 +100,14 @@ def _runs(*columns: np.ndarray, length: int = 8192) -> Iterator[list[np.ndarray]
         yield [c[start : start + length] for c in columns]
 
 
+def overlap(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
+    """Whether two sets' intersection is at least ``percent`` of their union."""
+    both = np.concatenate((left, right))
+    both.sort()
+    common = int(np.count_nonzero(both[1:] == both[:-1]))
+    return 100 * common >= percent * (len(both) - common)
+
+
 def similar(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose full sets overlap by ``percent`` of their union.
 
@@ -112,13 +122,7 @@ def similar(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Dat
                 for rows, values, starts in shingle_sets(batch.column(column), width):
                     found.update(zip(rows.tolist(), np.split(values, starts[1:-1])))
                 sets.append(found)
-            linked = []
-            for row in sets[0].keys() & sets[1].keys():
-                both = np.concatenate((sets[0][row], sets[1][row]))
-                both.sort()
-                common = int(np.count_nonzero(both[1:] == both[:-1]))
-                if 100 * common >= percent * (len(both) - common):
-                    linked.append(row)
+            linked = [row for row in sets[0].keys() & sets[1].keys() if overlap(sets[0][row], sets[1][row], percent)]
             yield batch.select(["a", "b"]).take(pa.array(sorted(linked), pa.int64()))
 
     left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
@@ -148,46 +152,54 @@ def _matrix(minima: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(minima.to_pylist()), np.uint8).reshape(len(minima), MINIMA)
 
 
-def _pairs_between_classes(shared: DataFrame, classes: DataFrame, sketched: DataFrame, least: float, best_only: bool) -> DataFrame:
-    """Pairs of texts that share a bucket, not a class, and agree enough.
+def _links_between_classes(shared: DataFrame, classes: DataFrame, sketched: DataFrame, texts: DataFrame, width: int, percent: int, least: float) -> DataFrame:
+    """Links between texts that share a bucket, but not yet a class.
 
-    With ``best_only``, each text of a tile with its best partner only.
+    The texts of a bucket meet in tiles, which confirm links on the full sets
+    themselves.  A link joins two classes within its tile, so a tile returns
+    fewer links than it has texts, however many pairs are similar.
     """
-    placed = shared.join(classes, F.col("doc_id") == F.col("node"), "left").select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("class"))
-    open_buckets = placed.groupBy("bucket").agg(F.min("class").alias("x"), F.max("class").alias("y"), F.count("*").alias("n"))
-    open_buckets = open_buckets.where("x <> y").withColumn("blocks", F.ceil(F.col("n") / BLOCK_ROWS).cast("int"))
-    rows = stored(placed.join(open_buckets.select("bucket", "blocks"), "bucket"), "near-open-buckets")
-    rows = rows.join(sketched.select("doc_id", "minima", "bands"), "doc_id")
+    placed = shared.join(classes, F.col("doc_id") == F.col("node"), "left")
+    placed = placed.select("bucket", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("class"))
+    size = F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n_shingles") / BLOCK_SHINGLES)
+    open_buckets = placed.groupBy("bucket").agg(F.min("class").alias("x"), F.max("class").alias("y"), F.ceil(size).cast("int").alias("blocks"))
+    rows = stored(placed.join(open_buckets.where("x <> y").select("bucket", "blocks"), "bucket"), "near-open-buckets")
+    rows = rows.join(sketched.select("doc_id", "minima", "bands"), "doc_id").join(texts, "doc_id")
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     dealt = rows.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     dealt = dealt.select(
-        "bucket", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "doc_id", "class", "minima", "bands"
+        "bucket", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "doc_id", "class", "n_shingles", "minima", "bands", "text"
     )
 
     def compare(key: tuple, tile: pa.Table) -> pa.Table:
-        block_of, ids, of_class = (tile.column(c).to_numpy() for c in ("block", "doc_id", "class"))
+        block_of, ids, class_of, sizes = (tile.column(c).to_numpy() for c in ("block", "doc_id", "class", "n_shingles"))
+        class_of = class_of.copy()
         minima = _matrix(tile.column("minima").combine_chunks())
         bands = tile.column("bands").combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
         band = np.flatnonzero(bands[0] == key[0].as_py())[0]
         lefts, rights = (np.flatnonzero(block_of == k.as_py()) for k in key[1:])
-        out_a, out_b = [], []
+        sets: dict[int, np.ndarray] = {}
+        links = []
         for strip in np.array_split(lefts, len(lefts) // 256 + 1):
-            apart = of_class[strip][:, None] != of_class[rights][None, :]
+            apart = class_of[strip][:, None] != class_of[rights][None, :]
             if key[1] == key[2]:
                 apart &= ids[strip][:, None] < ids[rights][None, :]
+            # sets of very different size cannot overlap enough
+            apart &= 100 * np.minimum.outer(sizes[strip], sizes[rights]) >= percent * np.maximum.outer(sizes[strip], sizes[rights])
             for earlier in range(band):  # pairs that met in an earlier band are left to that one
                 apart &= bands[strip, earlier][:, None] != bands[rights, earlier][None, :]
             x, y, agree = agreeing(minima[strip], minima[rights], apart, least)
             x, y = strip[x], rights[y]
-            if best_only and len(x):
-                order = np.lexsort((ids[y], -agree, x))
-                x, y = x[order], y[order]
-                first = np.append(True, x[1:] != x[:-1])
-                x, y = x[first], y[first]
-            out_a.append(ids[x])
-            out_b.append(ids[y])
-        a, b = np.concatenate(out_a), np.concatenate(out_b)
-        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+            new = np.setdiff1d(np.union1d(x, y), list(sets))
+            for found, values, starts in shingle_sets(tile.column("text").take(pa.array(new)).combine_chunks(), width):
+                sets.update(zip(new[found].tolist(), np.split(values, starts[1:-1])))
+            order = np.argsort(-agree, kind="stable")
+            for left, right in zip(x[order].tolist(), y[order].tolist()):
+                if class_of[left] != class_of[right] and overlap(sets[left], sets[right], percent):
+                    class_of[class_of == class_of[right]] = class_of[left]
+                    links.append((ids[left], ids[right]))
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
 
     return dealt.groupBy("bucket", "i", "j").applyInArrow(compare, "a long, b long")
 
@@ -202,17 +214,18 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     (the document is that one).
 
     Documents without words or text are classes of their own, with 0
-    shingles.  ``doc_id`` must be unique and not NULL; rows without one are
-    left out.  Other columns are not read.  A ``percent`` too low for the
-    bands is refused.
+    shingles.  Rows without a ``doc_id`` are left out.  Of rows with the same
+    one, the last text in sort order counts for all.  Other columns are not
+    read.  A ``percent`` too low for the bands is refused.
     """
-    documents = documents.where("doc_id IS NOT NULL")
+    given = documents.where("doc_id IS NOT NULL").select("doc_id", "text")
+    documents = one_row_per_id(given, lambda rows: rows.groupBy("doc_id").agg(F.max("text").alias("text")))
     least = percent / 100 - max(MARGIN, 5 * (percent / 100 * (1 - percent / 100) / MINIMA) ** 0.5)
     facts = stored(sketches(documents, width, band_rows(percent)), "near-sketches")
-    smallest = F.min(F.struct("doc_id", "bands", "minima")).alias("first")
+    smallest = F.min(F.struct("doc_id", "n_shingles", "bands", "minima")).alias("first")
     sketched = stored(facts.groupBy("set_key").agg(smallest).select("set_key", "first.*"), "near-sets")
 
-    buckets = sketched.select("doc_id", F.explode("bands").alias("bucket"))
+    buckets = sketched.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
     pivot = F.min(F.struct(F.xxhash64("doc_id", "bucket"), "doc_id"))["doc_id"].alias("pivot")
     pivots = buckets.groupBy("bucket").agg(F.count("*").alias("n"), pivot).where("n > 1").drop("n")
     shared = stored(buckets.join(pivots, "bucket"), "near-buckets")
@@ -221,19 +234,14 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
 
     links = stored(similar(_pivot_pairs(shared, sketched, least), texts, width, percent), "near-links")
     classes = components(links, "near-classes")
-    tried = None
-    for best_only in (True, False):
-        pairs = _pairs_between_classes(shared, classes, sketched, least, best_only)
-        pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "near-pairs")
-        found = stored(similar(pairs, texts, width, percent), "near-links")
-        if not found.isEmpty():
-            classes = components(classes.toDF("a", "b").union(found), "near-classes")
-        tried = pairs
+    found = stored(_links_between_classes(shared, classes, sketched, texts, width, percent, least), "near-links")
+    if not found.isEmpty():
+        classes = components(classes.toDF("a", "b").union(found), "near-classes")
 
     of_set = sketched.join(classes, F.col("doc_id") == F.col("node"), "left").select("set_key", F.coalesce("component", "doc_id").alias("component_id"))
     found = facts.select("doc_id", "n_shingles", "set_key").join(of_set, "set_key", "left").drop("set_key")
     component = F.coalesce("component_id", "doc_id")
-    return documents.select("doc_id").join(found, "doc_id", "left").select(
+    return given.select("doc_id").join(found, "doc_id", "left").select(
         "doc_id",
         F.coalesce("n_shingles", F.lit(0)).alias("n_shingles"),
         component.alias("component_id"),
@@ -241,7 +249,22 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     )
 
 
+def one_row_per_id(documents: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``documents`` with the rows that share a ``doc_id`` reduced; the others are not shuffled."""
+    repeated = stored(documents.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return documents
+    known = F.col("doc_id").eqNullSafe(F.col("_repeated"))
+    repeated = repeated.toDF("_repeated")
+    return documents.join(repeated, known, "left_anti").union(reduce(documents.join(repeated, known, "left_semi")).select(documents.columns))
+
+
 def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``documents`` with the first document of each near-duplicate class only."""
-    repeats = near_duplicates(documents, width, percent).where("NOT kept").select("doc_id")
-    return documents.join(repeats, "doc_id", "left_anti")
+    """``documents`` with the first document of each near-duplicate class only.
+
+    Of rows with the same ``doc_id`` one stays.  Rows without one all stay.
+    """
+    repeats = near_duplicates(documents, width, percent).where("NOT kept").select("doc_id").distinct()
+    kept = documents.join(repeats, "doc_id", "left_anti")
+    named = one_row_per_id(kept.where("doc_id IS NOT NULL"), lambda rows: rows.dropDuplicates(["doc_id"]))
+    return named.union(kept.where("doc_id IS NULL"))

@@ -8,8 +8,8 @@ SAMPLE_ROWS = 20_000
 
 
 def fold(doc_id: str, folds: int) -> Column:
-    """The document's fold, 0 to ``folds`` - 1, by the CRC-32 of its id as text."""
-    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
+    """The document's fold, 0 to ``folds`` - 1, by the CRC-32 of its id as text; 0 without one."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds, F.lit(0))
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, limit: int = SAMPLE_ROWS) -> DataFrame:

@@ -65,7 +65,7 @@ def mix(documents: DataFrame, rates: DataFrame, seed: int = SEED) -> DataFrame:
     """Documents repeated by their source's rate, in a random order.
 
     Returns the columns of ``documents`` and ``copy``, 0, 1, ... for the
-    repeats of a document.  Rows without a source form a source of their own;
+    repeats of a document (``copy_`` if there is such a column already).  Rows without a source form a source of their own;
     rows with a NULL ``doc_id`` or the same one share their number of copies.
     The rows are dealt to partitions by a hash and sorted by it there, which
     is a random order of the whole.
@@ -86,8 +86,11 @@ def mix(documents: DataFrame, rates: DataFrame, seed: int = SEED) -> DataFrame:
     copies = F.aggregate(F.sequence(F.lit(1), F.col("_parts")), F.lit(0), lambda acc, part: acc + drawn(part))
     matched = documents.join(steps, F.col("source").eqNullSafe(F.col("_source")))
     counted = matched.withColumn("_copies", copies).where("_copies > 0").drop("_source", "_parts", "_steps")
-    place = F.xxhash64(F.lit(seed), F.col("doc_id").cast("string"), "copy")
-    repeated = counted.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1))).drop("_copies")
+    copy = "copy"
+    while copy in documents.columns:
+        copy += "_"
+    place = F.xxhash64(F.lit(seed), F.col("doc_id").cast("string"), copy)
+    repeated = counted.withColumn(copy, F.explode(F.sequence(F.lit(0), F.col("_copies") - 1))).drop("_copies")
     return repeated.withColumn("_place", place).repartition("_place").sortWithinPartitions("_place").drop("_place")
 
 

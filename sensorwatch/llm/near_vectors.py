@@ -21,8 +21,9 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.93) -> Da
     ``component_id`` (smallest ``vec_id`` reachable by links) and ``kept``
     (the vector is that one).  Vectors without a label, NULL or zero ones and
     those with NULL or non-finite components link with nothing, and so do
-    vectors of different length.  ``vec_id`` must be unique; other columns are
-    not read.
+    vectors of different length.  Rows without a ``vec_id`` link with nothing
+    and have no class; rows with the same one are vectors of their own.  Other
+    columns are not read.
 
     Equal vectors of a label are compared once and counted as many times as
     they occur.  The others of a label meet in tiles; 8-bit products rule out
@@ -30,7 +31,7 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.93) -> Da
     precision.  A tile returns link counts and one star per class, no pairs.
     """
     rows = embeddings.select("vec_id", "label", "embedding")
-    sound = rows.where(F.col("label").isNotNull() & usable("embedding"))
+    sound = rows.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & usable("embedding"))
     same = stored(sound.groupBy("label", "embedding").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")), "vector-classes")
     tiles = deal_tiles(same.withColumn("length", F.size("embedding")), ["label", "length"], "first", BLOCK_ROWS)
 
@@ -76,8 +77,9 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.93) -> Da
         .join(classes, first == classes["node"], "left")
         .select("label", "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "first").alias("component_id"))
     )
-    of_vector = sound.join(known, ["label", "embedding"]).select("vec_id", "n_links", "component_id")
     component = F.coalesce("component_id", "vec_id")
-    return rows.select("vec_id").join(of_vector, "vec_id", "left").select(
+    # rows without an id get the key of no class
+    label = F.when(F.col("vec_id").isNotNull(), F.col("label")).alias("label")
+    return rows.select("vec_id", label, "embedding").join(known, ["label", "embedding"], "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), (component == F.col("vec_id")).alias("kept")
     )

@@ -18,8 +18,8 @@ def nearest_vectors(queries: DataFrame, candidates: DataFrame, neighbours: int =
     """The candidates at the smallest Euclidean distance from each query.
 
     Both tables have ``vec_id``, unique, and ``embedding``.  A vector is never
-    its own neighbour; NULL and zero vectors and those with NULL or non-finite
-    components take no part, and only vectors of equal length are compared.
+    its own neighbour; NULL and zero vectors, those with NULL or non-finite
+    components and rows without a ``vec_id`` take no part, and only vectors of equal length are compared.
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the
     distance in double precision; ties go to the smaller ``vec_id``, and a
     query has fewer rows if there are fewer candidates.
@@ -30,7 +30,7 @@ def nearest_vectors(queries: DataFrame, candidates: DataFrame, neighbours: int =
     """
     sides = []
     for side, rows, block_rows in (("q", queries, QUERY_BLOCK), ("c", candidates, CANDIDATE_BLOCK)):
-        rows = rows.where(usable("embedding")).select("vec_id", "embedding", F.size("embedding").alias("length"))
+        rows = rows.where(F.col("vec_id").isNotNull() & usable("embedding")).select("vec_id", "embedding", F.size("embedding").alias("length"))
         blocks = max(1, -(-rows.count() // block_rows))
         sides.append((side, rows.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")), blocks))
     (_, asked, query_blocks), (_, offered, candidate_blocks) = sides

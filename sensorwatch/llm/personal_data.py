@@ -178,7 +178,8 @@ def mask_personal_data(documents: DataFrame) -> DataFrame:
     such a column, follows the new text; texts without personal data stay as
     they are.
     """
-    found = find_personal_data(documents)
+    own = {"spans": "_own_spans"}  # a column of the documents, not the spans found here
+    found = find_personal_data(documents.withColumnsRenamed(own))
 
     def merge(done: Column, span: Column) -> Column:
         last = F.element_at(done, -1)
@@ -200,4 +201,4 @@ def mask_personal_data(documents: DataFrame) -> DataFrame:
     columns = {"text": masked}
     if "n_chars" in documents.columns:
         columns["n_chars"] = F.when(F.size(spans) > 0, F.length(masked)).otherwise(F.col("n_chars")).cast(documents.schema["n_chars"].dataType)
-    return merged.withColumns(columns).drop("spans")
+    return merged.withColumns(columns).drop("spans").withColumnsRenamed({name: given for given, name in own.items()})

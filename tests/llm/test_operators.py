@@ -85,6 +85,30 @@ def test_dropping_near_duplicates_keeps_first_documents_and_columns(spark, texts
     assert sorted(r.doc_id for r in kept.collect()) == [i for i, _, c in _classes(texts, 5) if i == c]
 
 
+def test_missing_and_repeated_ids_have_one_result_each(spark, vectors):
+    text = " ".join(f"w{i}" for i in range(30))
+    rows = [(3, text), (3, text), (3, text), (1, text + " end"), (None, text), (None, text), (5, "other words")]
+    docs = spark.createDataFrame([(i, t, "s", "x", 1) for i, t in rows], DOCUMENTS)
+    found = sorted((r.doc_id, r.component_id) for r in near_duplicates(docs).collect())
+    assert found == [(1, 1), (3, 1), (3, 1), (3, 1), (5, 5)]
+    repeated = docs.where("doc_id = 3 OR doc_id = 5 OR doc_id IS NULL")
+    assert sorted(str(r.doc_id) for r in drop_near_duplicates(repeated).collect()) == ["3", "5", "None", "None"]
+
+    some = vectors.where("vec_id IN (0, 60)")  # equal vectors
+    odd = some.union(some).union(some.withColumn("vec_id", F.lit(None).cast("long")))
+    assert sorted(map(str, near_duplicate_vectors(odd).select("vec_id", "n_links", "component_id").toLocalIterator())) == sorted(
+        ["Row(vec_id=0, n_links=3, component_id=0)"] * 2 + ["Row(vec_id=60, n_links=3, component_id=0)"] * 2 + ["Row(vec_id=None, n_links=0, component_id=None)"] * 2
+    )
+    assert {r.vec_id for r in nearest_vectors(some, odd).collect()} == {0, 60}
+
+
+def test_columns_named_like_the_operators_own_survive(spark):
+    # the address is made up
+    docs = spark.createDataFrame([(1, "write to a@b.example", "s", 7, "kept")], "doc_id long, text string, source string, copy int, spans string")
+    assert mask_personal_data(docs).collect() == [(1, "write to [EMAIL]", "s", 7, "kept")]
+    assert {tuple(r)[:5] for r in mix_sources(docs.union(docs.withColumn("doc_id", F.lit(2)))).withColumn("doc_id", F.lit(1)).collect()} <= {(1, "write to a@b.example", "s", 7, "kept")}
+
+
 def test_components_of_a_chain_a_star_and_a_loop(spark):
     pairs = [(i, i + 1) for i in range(20)] + [(50, i) for i in range(51, 80)] + [(90, 90), (91, None)]
     found = {r.node: r.component for r in components(spark.createDataFrame(pairs, "a long, b long")).collect()}

@@ -40,9 +40,9 @@ RANGE = 1 << 16
 #: Fragments joined by one task.
 JOINED = 16
 #: Characters of several documents that are encoded together.
-AT_ONCE = 1 << 21
+AT_ONCE = 1 << 19
 #: Words that a worker remembers before it forgets those it has not met lately.
-KNOWN_WORDS = 250_000
+KNOWN_WORDS = 100_000
 #: Different words encoded as one text.
 WORDS_AT_ONCE = 4096
 
@@ -277,11 +277,13 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for some in slices(batch, 1, AT_ONCE):
-                (a, b), _ = _together(some)
-                pairs, links = np.unique(_pairs(a, b), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(links)], ["pair", "links"])
+        pairs, links = np.zeros((2, 0), np.int64)
+        for some in chain.from_iterable(slices(batch, 1, AT_ONCE) for batch in batches):
+            (a, b), _ = _together(some)
+            new = np.unique(_pairs(a, b), return_counts=True)
+            pairs, place = np.unique(np.concatenate((pairs, new[0])), return_inverse=True)
+            links = np.bincount(place, np.concatenate((links, new[1])), len(pairs)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(links)], ["pair", "links"])
 
     counted = aligned.select("doc_id", "a", "a_closed", "b", "b_closed").mapInArrow(count, "pair long, links long")
     pair = F.col("pair")

@@ -41,10 +41,13 @@ def json_text_or_number(value: Column, text: Column, field: str) -> Column:
     """A JSON string's text, or a number's text as written; other JSON types give NULL.
 
     ``value`` is the ``field`` of the JSON object in ``text``.  Integers are
-    written in one way only; other numbers are read off the text.
+    written in one way only; other numbers are read off the text, where a
+    nested object may have a field of the same name but another value.
     """
     kind = json_kind(value)
-    written = F.regexp_extract(text, rf'(?<!\\)"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    found = F.regexp_extract_all(text, F.lit(rf'(?<!\\)"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(found, lambda number: number.try_cast("double") == value.cast("double"))
+    written = F.coalesce(F.get(same, F.lit(0)), F.lit(""))
     plain = (kind == "STRING") | kind.isin(_INTEGER_KINDS)
     number = F.when(written != "", written).otherwise(value.cast("string"))
     return F.when(plain, value.cast("string")).when(_is_number(kind), number)

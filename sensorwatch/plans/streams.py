@@ -22,6 +22,7 @@ from sensorwatch.sources.streams import (
     read_file_stream,
     read_table_stream,
     write_batch_partitions,
+    write_each_batch,
     write_parquet_stream,
 )
 from sensorwatch.sources.tables import (
@@ -32,7 +33,7 @@ from sensorwatch.sources.tables import (
     read_records,
     read_table,
 )
-from sensorwatch.streaming import jobs
+from sensorwatch.streaming import jobs, sensors
 
 STREAM_COLUMNS = ["key", "value", "topic", "window_start", "code", "message", "t_avg", "h_avg"]
 BATCH_ALERT_COLUMNS = ["window_start", "window_end", "t_avg", "h_avg", "code", "message", "topic"]
@@ -100,6 +101,54 @@ def sensor_window_alerts_stream(spark: SparkSession, tables: str) -> DataFrame:
     return jobs.final_sensor_alerts(spark, f"{folder}/out")
 
 
+def _drained(spark: SparkSession, stream: DataFrame, job: str) -> DataFrame:
+    """What a stream in append mode has given out once it has read all there is."""
+    folder = run_folder(spark, job)
+    await_all([write_parquet_stream(stream, f"{folder}/out", f"{folder}/checkpoint")])
+    return read_written(spark, f"{folder}/out", stream.schema)
+
+
+def sensor_sessions_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Each sensor's session of activity, reported once it is over."""
+    sessions = _drained(spark, sensors.closed_sessions(_record_stream(spark, tables)), "sensor_sessions_stream")
+    return sessions.where("sensor_id IS NOT NULL")
+
+
+def silent_sensor_alarms_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """An alarm while a sensor is silent, 30 minutes after its last reading."""
+    alarms = _drained(spark, sensors.silence_alarms(_record_stream(spark, tables)), "silent_sensor_alarms_stream")
+    return alarms.where("sensor_id IS NOT NULL")
+
+
+def alert_readings_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Each final alert with the readings behind it."""
+    folder = run_folder(spark, "alert_readings_stream")
+    rules, _ = jobs.freeze_rules(_rules(spark, tables))
+    found = sensors.windows_with_readings(_record_stream(spark, tables))
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            write_batch_partitions(sensors.alerts_with_readings(batch, rules), f"{folder}/out", batch_id, ())
+        finally:
+            batch.unpersist()
+
+    await_all([write_each_batch(found, deliver, f"{folder}/checkpoint")])
+    schema = sensors.alerts_with_readings(spark.createDataFrame([], found.schema), rules).schema
+    return read_written(spark, f"{folder}/out", schema).select(*schema.fieldNames())
+
+
+def building_alerts_once_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """The alert job as a stream that counts redelivered readings once."""
+    folder = run_folder(spark, "building_alerts_once_stream")
+    # the readings come with their watermark
+    query = jobs.start_folder_alert_job(
+        _record_stream(spark, tables), _rules(spark, tables), f"{folder}/out", f"{folder}/checkpoint", lateness=None, read=sensors.readings_once
+    )
+    await_all([query])
+    return jobs.final_alerts(spark, f"{folder}/out").select(*BATCH_ALERT_COLUMNS)
+
+
 def available_now_drain(spark: SparkSession, tables: str) -> DataFrame:
     """The alert stream over what exists at start, stopping by itself; the
     last alerts of every window."""
@@ -134,7 +183,8 @@ def alerts_subscribe(spark: SparkSession, tables: str) -> DataFrame:
 
     stream = _record_stream(spark, tables, ALERT_RECORDS)
     await_all([jobs.start_alert_consumer(stream, consumer, f"{folder}/checkpoint")])
-    return read_written(spark, out, jobs.subscribed_alerts(stream).schema)
+    schema = jobs.subscribed_alerts(stream).schema
+    return read_written(spark, out, schema).select(*schema.fieldNames())
 
 
 def _batch_alerts(spark: SparkSession, tables: str) -> DataFrame:

@@ -98,3 +98,9 @@ def test_alert_projection_shapes_matches(spark, sf001):
     rows = alerting.alert_projection(spark, sf001)
     assert "id" not in rows.columns and {"code", "message", "window", "t_avg", "h_avg", "timestamp"} <= set(rows.columns)
     assert rows.count() == alerting.building_alerts_batch(spark, sf001).count()
+
+
+def test_only_the_top_level_sensor_id_counts(spark):
+    values = ['{"meta":{"sensor_id":1.5},"sensor_id":2.50}', '{"sensor_id":7.0,"meta":{"sensor_id":1.5}}', '{"meta":{"sensor_id":1.5}}']
+    found = parse_readings(records_frame(spark, values)).orderBy("offset").collect()
+    assert [r.sensor_id for r in found] == ["2.50", "7.0", None]

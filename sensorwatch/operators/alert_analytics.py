@@ -19,6 +19,21 @@ def daily_counts(alerts: DataFrame) -> DataFrame:
     )
 
 
+def subtotals(alerts: DataFrame) -> DataFrame:
+    """Alerts and distinct windows at every level of topic, code and UTC day.
+
+    ``by_topic``, ``by_code`` and ``by_day`` say what a row's level groups by;
+    the columns it does not group by are NULL.  Alerts are first counted per
+    window, so that the eight levels are made from far fewer rows.
+    """
+    levels = ["topic", "code", "day"]
+    per_window = alerts.groupBy("topic", "code", "window_start").agg(F.count(F.lit(1)).alias("n"))
+    cube = per_window.withColumn("day", utc_date(F.col("window_start"))).cube(*levels).agg(
+        *[(F.grouping(c) == 0).alias(f"by_{c}") for c in levels], F.sum("n").alias("alerts"), F.count_distinct("window_start").alias("windows")
+    )
+    return cube.select(*[f"by_{c}" for c in levels], *levels, "alerts", "windows")
+
+
 def episodes(
     alerts: DataFrame,
     slide_seconds: int = WINDOW_SLIDE_SECONDS,

@@ -148,6 +148,16 @@ def alert_counts_daily(spark: SparkSession, tables: str) -> DataFrame:
     return alert_analytics.daily_counts(_batch_alerts(spark, tables))
 
 
+def alert_subtotals(spark: SparkSession, tables: str) -> DataFrame:
+    """Alerts by topic, code and day, in every combination down to the grand total."""
+    return alert_analytics.subtotals(_batch_alerts(spark, tables))
+
+
+def hottest_sensors_hourly(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten hottest sensors of every UTC hour."""
+    return sensors.hottest_sensors(_readings(spark, tables))
+
+
 def _condition_episodes(spark: SparkSession, tables: str, by: tuple[str, ...]) -> DataFrame:
     routed = _routed(spark, tables)
     conditions = alert_analytics.numbered_conditions(routed)

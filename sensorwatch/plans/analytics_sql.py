@@ -216,6 +216,22 @@ SELECT topic, code, CAST(window_start AT TIME ZONE 'UTC' AS DATE) AS day, count(
 FROM ({BUILDING_ALERTS_BATCH_SQL}) GROUP BY 1, 2, 3
 """
 
+ALERT_SUBTOTALS_SQL = f"""
+WITH a AS (SELECT *, CAST(window_start AT TIME ZONE 'UTC' AS DATE) AS day FROM ({BUILDING_ALERTS_BATCH_SQL}))
+SELECT grouping(topic) = 0 AS by_topic, grouping(code) = 0 AS by_code, grouping(day) = 0 AS by_day,
+       topic, code, day, count(*) AS alerts, count(DISTINCT window_start) AS windows
+FROM a GROUP BY CUBE (topic, code, day)
+"""
+
+HOTTEST_SENSORS_HOURLY_SQL = f"""
+WITH m AS (
+  SELECT to_timestamp(floor(epoch(event_time) / 3600) * 3600) AS hour, sensor_id, avg(temperature) AS t_avg, count(*) AS readings
+  FROM ({READINGS_SQL}) WHERE sensor_id IS NOT NULL AND event_time IS NOT NULL AND temperature IS NOT NULL GROUP BY 1, 2
+)
+SELECT hour, CAST(row_number() OVER (PARTITION BY hour ORDER BY t_avg DESC, sensor_id) AS INTEGER) AS place, sensor_id, t_avg, readings
+FROM m QUALIFY place <= 10
+"""
+
 ALERT_EPISODES_SQL = f"""
 WITH d AS (SELECT DISTINCT topic, code, message, window_start FROM ({BUILDING_ALERTS_BATCH_SQL})),
 e AS (

@@ -22,6 +22,8 @@ JOBS = [
     "sensor_baseline_anomalies",
     "heavy_hitter_sensors",
     "alert_counts_daily",
+    "alert_subtotals",
+    "hottest_sensors_hourly",
     "alert_episodes",
     "sensor_alert_episodes",
     "alert_emit_lag",

@@ -13,6 +13,7 @@ from sensorwatch.plans import alerting, streams
 from sensorwatch.schemas import RECORD_SCHEMA
 from sensorwatch.sources.rules import load_rules
 from sensorwatch.sources.tables import ALERT_RULES, read_table
+from tests.records import records_frame
 
 READING = '{"sensor_id": 7, "timestamp": 1709550000.5, "temperature": 30, "humidity": 40}'
 

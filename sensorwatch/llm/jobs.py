@@ -133,14 +133,13 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     steps = F.transform(F.when(finite, F.col("embedding")), lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
     rows = sound.where(F.size("embedding") == (lengths["length"] if lengths else 0)).select("vec_id", steps.alias("x"))
     model = fit_whitening(rows, "x")
-    whitened = whiten(rows, "x", model)
-    error = identity_error(whitened, len(model.eigenvalues), model.n)
-
     sums = F.array(*[F.lit(int(s)) for s in model.sums]).cast("array<long>")
     apart = F.zip_with("x", sums, lambda x, s: F.try_subtract(F.try_multiply(x, F.lit(model.n).cast("long")), s))
     deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    whitened = whiten(rows.withColumn("deviation", deviation), "x", model)
+    error = identity_error(whitened, len(model.eigenvalues), model.n)
     explained = F.array(*[F.lit(float(e / model.variance)) for e in model.eigenvalues]).cast("array<double>")
-    return whitened.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened")).select(
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
         "vec_id",
         (F.col("place") + 1).alias("component"),
         F.lit(model.n).cast("long").alias("n"),

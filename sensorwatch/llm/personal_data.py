@@ -5,9 +5,15 @@ characters and never backtracks, which keeps the search linear in the text.
 All work is done by Spark's own text and array functions.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: The type of lists of spans.
+SPANS = "array<struct<start:int,rank:int,end:int,score:double>>"
+#: Spans that are gathered or masked together.
+PART = 128
 #: A proposed span is personal data from this score on.
 LEAST_SCORE = 0.6
 #: Characters before a span that are searched for context words.
@@ -37,10 +43,8 @@ ACCOUNT_LENGTHS = {
 INNER_PATTERNS = {
     "iban": r"(?<![A-Za-z0-9])(?:" + "|".join(rf"(?:{c})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n}}}" for n, c in ACCOUNT_LENGTHS.items()) + ")(?![A-Za-z0-9])",
     # no issuer's numbers begin with 0, 1, 20 or 21, but years do
-    "inner_card": r"(?<![0-9])(?!0|1|20|21)[0-9]{4}(?:([\x20-]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}|([\x20-]?)[0-9]{6}\2[0-9]{5})(?![0-9])",
+    "inner_card": r"(?<![0-9])(?!0|1|20|21)[0-9]{4}(?:(?<four>[\x20-]?)[0-9]{4}\k<four>[0-9]{4}\k<four>[0-9]{4}|(?<six>[\x20-]?)[0-9]{6}\k<six>[0-9]{5})(?![0-9])",
 }
-#: The longest text that one of these matches.
-INNER_LENGTH = 64
 #: A text without this has no span of the kind.
 SIGNS = {
     "email": "@",
@@ -65,6 +69,11 @@ CONTEXT_BONUS = 0.4
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, also where ``use`` needs it in a loop."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def luhn(digits: Column) -> Column:
     """Whether the digits' last one is their Luhn check digit."""
 
@@ -93,7 +102,7 @@ def _passes(kind: str, match: Column) -> Column:
     if kind == "ip":
         return match.rlike(rf"^{_OCTET}(?:\.{_OCTET}){{3}}$")
     if kind in ("card", "inner_card"):
-        return F.length(digits).between(14, 19) & luhn(digits)
+        return F.length(digits).between(14, 19) & _with(digits, luhn)
     if kind == "phone":
         return F.length(digits).between(10, 15)
     if kind == "iban":
@@ -101,48 +110,84 @@ def _passes(kind: str, match: Column) -> Column:
     return F.lit(True)
 
 
+def _gather(items: Column, start: Column, step: Callable[[Column, Column], tuple[Column, Column, Column]]) -> Column:
+    """The spans that ``step`` yields as it goes through an array.
+
+    It takes a state and an item and gives the next state, whether there is a
+    span, and the span.  Every step of a loop copies what it has gathered, so
+    spans are gathered for PART items at a time.
+    """
+    none = F.array().cast(SPANS)
+
+    def add(state: Column, item: Column) -> Column:
+        own, found, span = step(state["own"], item)
+        return F.struct(own.alias("own"), F.when(found, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
+
+    def gather(listed: Column) -> Column:
+        def add_part(state: Column, i: Column) -> Column:
+            def end(part: Column) -> Column:
+                return F.struct(part["own"].alias("own"), F.concat(state["parts"], F.array(part["spans"])).alias("parts"))
+
+            first = F.struct(state["own"].alias("own"), none.alias("spans"))
+            return F.aggregate(F.slice(listed, i * PART + 1, F.lit(PART)), first, add, end)
+
+        first = F.struct(start.alias("own"), F.array().cast(f"array<{SPANS}>").alias("parts"))
+        numbers = F.sequence(F.lit(0), F.floor(F.size(listed) / PART).cast("int"))
+        return F.aggregate(numbers, first, add_part, lambda state: F.flatten(state["parts"]))
+
+    return _with(items, gather)
+
+
+def _span(kind: str, start: Column, end: Column, score: Column) -> Column:
+    return F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"), score.alias("score"))
+
+
+def _matches(text: Column, kind: str) -> tuple[Column, Column]:
+    """The texts between the kind's matches, one more than those, and the matches."""
+    return F.split(text, PATTERNS[kind], -1), F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0))
+
+
 def _spans(text: Column, kind: str) -> Column:
     """Accepted spans of a kind as (start, rank of the kind, end, score)."""
-    pieces, matches = F.split(text, PATTERNS[kind], -1), F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0))
-    empty = F.array().cast("array<struct<start:int,rank:int,end:int,score:double>>")
+    pieces, matches = _matches(text, kind)
 
-    def add(state: Column, found: Column) -> Column:
+    def step(state: Column, found: Column) -> tuple[Column, Column, Column]:
         start = state["at"] + F.length(found["0"])
         end = start + F.length(found["1"])
         score, nearby = F.lit(SCORES[kind]), F.lit(False)
         if kind in CONTEXT:
             nearby = F.right(found["0"], F.lit(CONTEXT_LENGTH)).rlike(CONTEXT[kind]) | (state["listed"] & found["0"].rlike(LISTED))
             score = score + F.when(nearby, CONTEXT_BONUS).otherwise(0.0)
-        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"), score.alias("score"))
         accepted = _passes(kind, found["1"]) & (score >= LEAST_SCORE)
-        spans = F.when(accepted, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
-        return F.struct(end.alias("at"), (accepted & nearby).alias("listed"), spans.alias("spans"))
+        return F.struct(end.alias("at"), (accepted & nearby).alias("listed")), accepted, _span(kind, start, end, score)
 
     pairs = F.arrays_zip(F.slice(pieces, F.lit(1), F.size(matches)).alias("0"), matches.alias("1"))
-    found = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.lit(False).alias("listed"), empty.alias("spans")), add, lambda state: state["spans"])
-    return F.when(text.rlike(SIGNS[kind]), found).otherwise(empty)
+    found = _gather(pairs, F.struct(F.lit(0).alias("at"), F.lit(False).alias("listed")), step)
+    return F.when(text.rlike(SIGNS[kind]), found).otherwise(F.array().cast(SPANS))
 
 
-def _inner_spans(text: Column, kind: str, known: Column) -> Column:
-    """Spans of a fixed form that pass their test and overlap none of the ``known`` ones."""
-    pattern = INNER_PATTERNS[kind]
+def _inner_spans(text: Column, kind: str, known: str) -> Column:
+    """Spans of a fixed form that pass their test and overlap none of the ``known`` kind."""
+    # accepted spans of the known kind become as many letters that no number has
+    pieces, matches = _matches(text, known)
+    hidden = F.transform(matches, lambda match: F.when(_passes(known, match), F.repeat(F.lit("x"), F.length(match))).otherwise(match))
     # the space keeps a match at the very beginning apart from the piece before it
-    pieces = F.split(F.concat(F.lit(" "), text), f"(?={pattern})", -1)
-    empty = F.array().cast("array<struct<start:int,rank:int,end:int,score:double>>")
+    rest = F.concat(F.lit(" "), F.array_join(F.flatten(F.zip_with(pieces, hidden, lambda piece, match: F.array(piece, match))), ""))
+
+    def find(rest: Column) -> Column:
+        # each piece but the first begins with a match, which may reach into the next ones
+        pieces = F.split(rest, f"(?={INNER_PATTERNS[kind]})", -1)
+        matches = F.regexp_extract_all(rest, F.lit(f"(?=({INNER_PATTERNS[kind]}))"), F.lit(1))
+        return F.arrays_zip(F.transform(pieces, F.length).alias("0"), F.concat(matches, F.array(F.lit(""))).alias("1"))
 
-    def add(state: Column, piece: Column) -> Column:
-        start = state["at"]
-        match = F.regexp_extract(F.substring(text, start + 1, F.lit(INNER_LENGTH)), f"^{pattern}", 0)
-        end = start + F.length(match)
-        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"), F.lit(SCORES[kind]).alias("score"))
-        free = ~F.exists(F.concat(known, state["spans"]), lambda s: (s["start"] < end) & (s["end"] > start))
-        accepted = (match != "") & free & _passes(kind, match)
-        return F.struct((start + F.length(piece)).alias("at"), F.when(accepted, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
+    def step(state: Column, found: Column) -> tuple[Column, Column, Column]:
+        start = state["at"] + found["0"]
+        end = start + F.length(found["1"])
+        accepted = (found["1"] != "") & (start >= state["free"]) & _passes(kind, found["1"])
+        return F.struct(start.alias("at"), F.when(accepted, end).otherwise(state["free"]).alias("free")), accepted, _span(kind, start, end, F.lit(SCORES[kind]))
 
-    # each piece but the first begins with a match
-    first = F.struct((F.length(F.element_at(pieces, 1)) - 1).alias("at"), empty.alias("spans"))
-    found = F.aggregate(F.slice(pieces, F.lit(2), F.size(pieces)), first, add, lambda state: state["spans"])
-    return F.when(text.rlike(SIGNS[kind]), found).otherwise(empty)
+    found = _gather(_with(rest, find), F.struct(F.lit(-1).alias("at"), F.lit(0).alias("free")), step)
+    return F.when(text.rlike(SIGNS[kind]), found).otherwise(F.array().cast(SPANS))
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
@@ -156,13 +201,8 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     ``spans`` is replaced.
     """
     text = F.coalesce("text", F.lit(""))
-    found = documents.withColumn("spans", F.concat(*[_spans(text, kind) for kind in PATTERNS]))
-
-    def known(kind: str) -> Column:
-        return F.filter("spans", lambda s: s["rank"] == KINDS.index(kind))
-
-    inner = [_inner_spans(text, "iban", known("iban")), _inner_spans(text, "inner_card", known("card"))]
-    return found.withColumn("spans", F.array_sort(F.concat("spans", *inner)))
+    found = [_spans(text, kind) for kind in PATTERNS] + [_inner_spans(text, "iban", "iban"), _inner_spans(text, "inner_card", "card")]
+    return documents.withColumn("spans", F.array_sort(F.concat(*found)))
 
 
 def span_list(spans: Column) -> Column:
@@ -181,23 +221,37 @@ def mask_personal_data(documents: DataFrame) -> DataFrame:
     own = {"spans": "_own_spans"}  # a column of the documents, not the spans found here
     found = find_personal_data(documents.withColumnsRenamed(own))
 
-    def merge(done: Column, span: Column) -> Column:
-        last = F.element_at(done, -1)
+    def merge(last: Column, span: Column) -> tuple[Column, Column, Column]:
         longer = F.struct(last["start"].alias("start"), last["rank"].alias("rank"), F.greatest(last["end"], span["end"]).alias("end"), last["score"].alias("score"))
-        apart = F.concat(done, F.array(span))
-        return F.when(F.size(done) == 0, apart).when(span["start"] >= last["end"], apart).otherwise(F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(longer)))
+        apart = span["start"] >= last["end"]
+        return F.when(apart, span).otherwise(longer), apart & (last["end"] > 0), last
 
-    empty = F.array().cast("array<struct<start:int,rank:int,end:int,score:double>>")
-    merged = found.withColumn("spans", F.aggregate("spans", empty, merge))
+    # a span is complete when the next one begins apart from it, so one beyond any text comes last
+    before, beyond = (_span(KINDS[0], F.lit(at), F.lit(at), F.lit(0.0)) for at in (0, (1 << 31) - 1))
+    merged = found.withColumn("spans", F.when(F.size("spans") > 0, _gather(F.concat("spans", F.array(beyond)), before, merge)).otherwise(F.col("spans")))
     labels = F.array(*[F.lit(f"[{LABELS.get(kind, kind).upper()}]") for kind in KINDS])
     spans, text = F.col("spans"), F.col("text")
 
-    def replaced(span: Column, i: Column) -> Column:
-        begin = F.when(i > 0, F.element_at(spans, F.greatest(i, F.lit(1)))["end"]).otherwise(0)
-        return F.concat(F.substring(text, begin + 1, span["start"] - begin), F.element_at(labels, span["rank"] + 1))
+    def end_before(listed: Column, i: Column) -> Column:
+        return F.when(i > 0, F.element_at(listed, F.greatest(i, F.lit(1)))["end"]).otherwise(0)
+
+    def masked_part(i: Column) -> Column:
+        """The text up to the end of the part's last span; cutting it out first keeps the way to each span short."""
+        begin, part = end_before(spans, i * PART), F.slice(spans, i * PART + 1, F.lit(PART))
+        cut = F.substring(text, begin + 1, F.element_at(part, -1)["end"] - begin)
+
+        def replaced(given: Column) -> Column:
+            def replace(span: Column, j: Column) -> Column:
+                at = F.when(j > 0, end_before(given["part"], j)).otherwise(given["begin"])
+                return F.concat(F.substring(given["cut"], at - given["begin"] + 1, span["start"] - at), F.element_at(labels, span["rank"] + 1))
+
+            return F.array_join(F.transform(given["part"], replace), "")
+
+        return _with(F.struct(begin.alias("begin"), part.alias("part"), cut.alias("cut")), replaced)
 
+    parts = F.sequence(F.lit(0), F.floor((F.size(spans) - 1) / PART).cast("int"))
     rest = F.substr(text, F.element_at(spans, -1)["end"] + 1)
-    masked = F.when(F.size(spans) > 0, F.concat(F.array_join(F.transform(spans, replaced), ""), rest)).otherwise(text)
+    masked = F.when(F.size(spans) > 0, F.concat(F.array_join(F.transform(parts, masked_part), ""), rest)).otherwise(text)
     columns = {"text": masked}
     if "n_chars" in documents.columns:
         columns["n_chars"] = F.when(F.size(spans) > 0, F.length(masked)).otherwise(F.col("n_chars")).cast(documents.schema["n_chars"].dataType)

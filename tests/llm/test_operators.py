@@ -311,3 +311,16 @@ def test_empty_tables_give_empty_results(spark, texts, vectors):
     results = [near_duplicates(docs), shard_documents(docs), pack(docs, default_tokenizer()), mix_sources(docs), mask_personal_data(docs)]
     results += [keep_good_documents(docs, labels), score_toxicity(docs, *fit_toxicity(docs, labels)), near_duplicate_vectors(none), nearest_vectors(none, none)]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_texts_full_of_numbers_take_time_in_proportion(spark):
+    # issuers' test numbers, apart and in one long run, with a made-up address now and then
+    number, n = "4111 1111 1111 1111", 20_000
+    apart, run = f"no. {number}; ", f"{number} "
+    docs = _documents(spark, [apart * n, run * n, "a@b.example " * n])
+    spans = [r[0] for r in find_personal_data(docs).orderBy("doc_id").select("spans").collect()]
+    assert [(s.start, s.end) for s in spans[0]] == [(4 + i * len(apart), 23 + i * len(apart)) for i in range(n)]
+    assert [(s.start, s.end) for s in spans[1]] == [(i * len(run), 19 + i * len(run)) for i in range(n)]
+    assert len(spans[2]) == n
+    masked = [r.text for r in mask_personal_data(docs).orderBy("doc_id").collect()]
+    assert masked == ["no. [CARD]; " * n, "[CARD] " * n, "[EMAIL] " * n]

@@ -2,12 +2,13 @@
 
 Every page scores its containers by the text directly in their blocks, and
 widens the best one to the whole article around it.  Each page votes for the
-path (tags with classes, numbers generalised) of that; the pages of a host
-then are read at the path with the most votes.
+path (tags with classes, numbers generalised) of that.  The paths with many
+votes are those of the host's page templates, and each page is read at the one
+that holds its article.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
 
@@ -48,6 +49,10 @@ ENDS_BEFORE = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"
 _STOPS = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"table", "tr"}, "th": {"table", "tr"}, "option": {"select"}}
 #: A path names the innermost containers only.
 PATH_LENGTH = 4
+#: A path with this part of a host's votes, and no fewer than two, is that of a page template.
+TEMPLATE_SHARE = 0.1
+#: A page whose article is at no template's path is read at the first one if it has this part of the article's length there.
+LEAST_TEXT = 0.25
 
 
 @lru_cache(1 << 12)
@@ -207,14 +212,18 @@ class PageReader(HTMLParser):
                 self.linked += len(data)
 
     def best_path(self) -> str:
-        """Path of the article around the container with the most text near it."""
+        """Path of the page's own article."""
+        return self.containers[self._best()][1]
+
+    def _best(self) -> int:
+        """The article around the container with the most text near it."""
         scores = [0.0] * len(self.containers)
         for container, text, linked in self.blocks:
             score = 0.0 if linked else float(len(text))
             while container >= 0 and score >= 1:
                 scores[container] += score
                 container, score = self.containers[container][0], score / 2
-        return self.containers[self._article_around(max(range(len(scores)), key=scores.__getitem__))][1]
+        return self._article_around(max(range(len(scores)), key=scores.__getitem__))
 
     def _article_around(self, best: int) -> int:
         """The article or main element around a container, or else the outermost one that adds only unlinked text."""
@@ -241,13 +250,35 @@ class PageReader(HTMLParser):
                 best = container
         return best
 
+    def _inside(self, chosen: Callable[[int, str], bool]) -> list[bool]:
+        """Whether each container is a chosen one or inside one."""
+        inside = []
+        for i, (parent, path) in enumerate(self.containers):
+            inside.append(chosen(i, path) or (parent >= 0 and inside[parent]))
+        return inside
+
     def text_at(self, path: str) -> str:
         """The blocks inside containers of that path, joined by spaces."""
-        inside = []
-        for parent, own in self.containers:
-            inside.append(own == path or (parent >= 0 and inside[parent]))
+        inside = self._inside(lambda _, own: own == path)
         return " ".join(text for container, text, _ in self.blocks if inside[container])
 
+    def article(self, paths: list[str]) -> str:
+        """The page's article, given its host's template paths, the most common one first."""
+        best = self._best()
+        own_path = self.containers[best][1]
+        in_article = self._inside(lambda i, _: i == best)
+        article = [(container, len(text)) for container, text, _ in self.blocks if in_article[container]]
+        length = sum(n for _, n in article)
+        for path in paths:
+            inside = self._inside(lambda _, own: own == path)
+            if 2 * sum(n for container, n in article if inside[container]) > length:
+                return self.text_at(path)
+        if paths and own_path.rpartition("/")[2].partition(".")[0] not in ("article", "main"):
+            text = self.text_at(paths[0])
+            if text and len(text) >= LEAST_TEXT * length:
+                return text
+        return self.text_at(own_path)
+
 
 def host_of(url: str) -> Column:
     """Host of an address in lower case; empty if it has none."""
@@ -261,8 +292,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     styles, hidden elements and readers' comments are left out.  Character
     references are decoded, white space inside a block becomes one space, and
     blocks are joined by one space.  A NULL or empty page has an empty text; a
-    page without its host's path is read at its own best one.  Pages without
-    a host count as one host's.  Repeated rows stay; other columns are not read.
+    page whose article is at no common path of its host is read at its own.
+    Pages without a host count as one host's.  Repeated rows stay; other columns are not read.
     """
     pages = pages.select("page_id", "url", "html").withColumn("host", host_of("url"))
 
@@ -272,16 +303,17 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(paths, pa.string())], ["host", "path"])
 
     votes = pages.select("host", "html").mapInArrow(vote, "host string, path string").where("path IS NOT NULL")
-    counted = votes.groupBy("host", "path").agg(F.count("*").alias("votes"))
-    agreed = stored(counted.groupBy("host").agg(F.max(F.struct("votes", "path"))["path"].alias("path")), "page-paths")
+    counted = stored(votes.groupBy("host", "path").agg(F.count("*").alias("votes")), "page-votes")
+    hosts = counted.groupBy("host").agg(F.sum("votes").alias("pages"), F.max(F.struct("votes", "path"))["path"].alias("first"))
+    # so few paths of a host have enough votes that they fit in one row
+    enough = (F.col("path") == F.col("first")) | ((F.col("votes") >= 2) & (F.col("votes") >= TEMPLATE_SHARE * F.col("pages")))
+    listed = counted.join(hosts, "host").where(enough).groupBy("host").agg(F.sort_array(F.collect_list(F.struct("votes", "path")), asc=False)["path"].alias("paths"))
+    agreed = stored(listed, "page-paths")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
-            for html, path in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                page = PageReader(html or "")
-                texts.append((path is not None and page.text_at(path)) or page.text_at(page.best_path()))
+            texts = [PageReader(html or "").article(paths or []) for html, paths in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    with_path = pages.join(agreed, "host", "left").select("page_id", "url", "html", "path")
-    return with_path.mapInArrow(read, pages.select("page_id", "url", F.lit("").alias("text")).schema)
+    with_paths = pages.join(agreed, "host", "left").select("page_id", "url", "html", "paths")
+    return with_paths.mapInArrow(read, pages.select("page_id", "url", F.lit("").alias("text")).schema)

@@ -251,6 +251,19 @@ def test_page_text_follows_the_hosts_path(spark):
     assert sorted((r.page_id, r.text) for r in found) == [(1, "T1 & x One two three four"), (2, "T2 & x One two three four"), (3, ""), (4, "plain text"), (4, "plain text")]
 
 
+def test_hosts_with_several_page_templates_keep_each_article(spark):
+    long, note = "word " * 280, '<div class="c"><p>Written by the desk</p></div>'
+    pages = [f'<body><div class="c"><p>{long}plain {i}</p></div>' for i in range(6)]
+    pages += [f'<body>{note}<div class="story"><p>{long}story {i}</p></div>' for i in range(2)]
+    pages += [f"<body>{note}<article><p>{long}article</p></article>", f'<body>{note}<div class="once"><p>{long}once</p></div>']
+    # a page whose own best container is no article, but long
+    pages.append(f'<body><div class="c"><p>{"short " * 60}</p></div><div class="teasers"><p>{"teaser " * 100}</p></div>')
+    rows = [(i, "http://h.example/", page) for i, page in enumerate(pages)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()
+    ends = [*[f"plain {i}" for i in range(6)], "story 0", "story 1", "article", "once"]
+    assert [r.text for r in found] == [*[long + end for end in ends], ("short " * 60).strip()]
+
+
 @pytest.mark.parametrize(
     "page",
     [

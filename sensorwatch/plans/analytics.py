@@ -122,6 +122,20 @@ def sensor_baseline_anomalies(spark: SparkSession, tables: str) -> DataFrame:
     return sensors.baseline_anomalies(_deduped(spark, tables), 4.0, 30)
 
 
+def sensor_alert_prior_readings(spark: SparkSession, tables: str) -> DataFrame:
+    """What each sensor last reported before each of its alerts."""
+    matched = match_rules(sensors.averages_with_prior(_readings(spark, tables)), _routed(spark, tables))
+    # several rule rows may say the same of a window
+    alerts = matched.dropDuplicates(["sensor_id", "topic", "code", "message", "window_start"])
+    return alerts.select(
+        "sensor_id", "topic", "code", "message", "window_start", "t_avg", "h_avg",
+        F.col("prior.event_time").alias("prior_time"),
+        F.col("prior.temperature").alias("prior_temperature"),
+        F.col("prior.humidity").alias("prior_humidity"),
+        (F.unix_seconds("window_start") - F.unix_seconds("prior.event_time")).alias("seconds_before"),
+    )
+
+
 # Sketches
 
 
@@ -130,6 +144,14 @@ def approx_distinct_sensors_hourly(spark: SparkSession, tables: str) -> DataFram
     return sketches.distinct_sensors_hourly(_readings(spark, tables))
 
 
+def distinct_sensors_by_span(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated distinct reporting sensors in every span of UTC days, from
+    one stored sketch a day."""
+    folder = run_folder(spark, "daily_sensor_sketches")
+    sketches.daily_sensor_sketches(_readings(spark, tables)).write.parquet(folder)
+    return sketches.distinct_sensors_by_span(spark.read.parquet(folder))
+
+
 def approx_temperature_quantiles_hourly(spark: SparkSession, tables: str) -> DataFrame:
     """Approximate median and 95th percentile of temperature per UTC hour."""
     return sketches.temperature_quantiles_hourly(_readings(spark, tables))

@@ -232,6 +232,26 @@ SELECT hour, CAST(row_number() OVER (PARTITION BY hour ORDER BY t_avg DESC, sens
 FROM m QUALIFY place <= 10
 """
 
+SENSOR_ALERT_PRIOR_READINGS_SQL = f"""
+WITH a AS (SELECT DISTINCT sensor_id, topic, code, message, window_start, t_avg, h_avg
+           FROM ({SENSOR_WINDOW_ALERTS_SQL}) WHERE sensor_id IS NOT NULL),
+r AS (SELECT * FROM ({READINGS_SQL}) WHERE sensor_id IS NOT NULL AND event_time IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY sensor_id, event_time ORDER BY record_time DESC, "partition" DESC, "offset" DESC) = 1)
+SELECT a.*, r.event_time AS prior_time, r.temperature AS prior_temperature, r.humidity AS prior_humidity,
+       epoch(a.window_start)::BIGINT - epoch(r.event_time)::BIGINT AS seconds_before
+FROM a ASOF LEFT JOIN r ON a.sensor_id = r.sensor_id AND a.window_start > r.event_time
+"""
+
+# The exact counts that the sketches estimate.
+DISTINCT_SENSORS_BY_SPAN_SQL = f"""
+WITH r AS (SELECT DISTINCT sensor_id, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day
+           FROM ({READINGS_SQL}) WHERE sensor_id IS NOT NULL AND event_time IS NOT NULL),
+d AS (SELECT DISTINCT day FROM r)
+SELECT f.day AS first_day, l.day AS last_day, count(DISTINCT sensor_id)::DOUBLE AS sensors_estimate
+FROM d f JOIN d l ON f.day <= l.day JOIN r ON r.day BETWEEN f.day AND l.day
+GROUP BY ALL
+"""
+
 ALERT_EPISODES_SQL = f"""
 WITH d AS (SELECT DISTINCT topic, code, message, window_start FROM ({BUILDING_ALERTS_BATCH_SQL})),
 e AS (

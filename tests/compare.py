@@ -40,7 +40,8 @@ def _column(col: pd.Series, float_digits: int) -> list:
         micros = col.astype("datetime64[us]")
         return [None if pd.isna(v) else int(v.value // 1000) for v in micros]
     if pd.api.types.is_float_dtype(col):
-        return [None if pd.isna(v) else float(f"{v:.{float_digits}g}") for v in col]
+        # whole numbers stay exact: pandas holds integers with NULLs among them as floats
+        return [None if pd.isna(v) else v if v.is_integer() else float(f"{v:.{float_digits}g}") for v in map(float, col)]
     return [_scalar(v) for v in col]
 
 

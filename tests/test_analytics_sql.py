@@ -24,6 +24,7 @@ JOBS = [
     "alert_counts_daily",
     "alert_subtotals",
     "hottest_sensors_hourly",
+    "sensor_alert_prior_readings",
     "alert_episodes",
     "sensor_alert_episodes",
     "alert_emit_lag",

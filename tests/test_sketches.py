@@ -5,6 +5,8 @@ from collections import defaultdict
 import pytest
 
 from sensorwatch.plans import analytics, alerting
+from sensorwatch.plans.analytics_sql import DISTINCT_SENSORS_BY_SPAN_SQL
+from tests.compare import duck_frame
 
 
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
@@ -20,6 +22,15 @@ def test_distinct_sensors_within_five_percent(spark, request, folder):
         assert abs(got[hour] - len(ids)) <= 0.05 * len(ids)
 
 
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_distinct_sensors_of_every_span_within_five_percent(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    exact = {(str(r.first_day)[:10], str(r.last_day)[:10]): r.sensors_estimate for r in duck_frame(DISTINCT_SENSORS_BY_SPAN_SQL, tables).itertuples()}
+    got = {(str(r.first_day), str(r.last_day)): r.sensors_estimate for r in analytics.distinct_sensors_by_span(spark, tables).collect()}
+    assert set(got) == set(exact)
+    assert all(abs(got[span] - n) <= 0.05 * n for span, n in exact.items())
+
+
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
 def test_quantiles_within_one_percent_of_rank(spark, request, folder):
     tables = request.getfixturevalue(folder)

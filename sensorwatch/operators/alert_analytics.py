@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorwatch.functions.time import seconds_between, utc_date
-from sensorwatch.operators.matching import broadcast_if_small, match_rules
+from sensorwatch.operators.matching import CONDITION, broadcast_if_small, match_rules
 from sensorwatch.session import checkpoint_root
 
 WINDOW_SLIDE_SECONDS = 30
@@ -60,9 +60,6 @@ def episodes(
     return grouped.select(*keys, "episode_start", end.alias("episode_end"), windows)
 
 
-CONDITION = ["topic", "code", "message"]
-
-
 def numbered_conditions(routed: DataFrame) -> DataFrame:
     """Distinct alert conditions (topic, code, message) of the routed rules,
     each with a number ``condition``.

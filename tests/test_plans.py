@@ -6,6 +6,9 @@ import re
 import pytest
 
 from sensorwatch.plans import alerting, analytics
+from sensorwatch.sources.rules import load_rules
+from sensorwatch.sources.tables import read_table
+from sensorwatch.streaming.sensors import alerts_with_readings, windows_with_readings
 
 
 def _plan(df):
@@ -27,6 +30,13 @@ def test_alert_job_plan(spark, sf001):
     assert "CartesianProduct" not in plan
 
 
+def test_readings_behind_alerts_are_not_broadcast(spark, sf001):
+    found = windows_with_readings(spark.read.parquet(f"{sf001}/sensor_records.parquet")).localCheckpoint()
+    plan = _plan(alerts_with_readings(found, load_rules(read_table(spark, sf001, "alert_rules"))))
+    assert "BroadcastNestedLoopJoin" in plan  # with the rules, and nothing else is joined
+    assert "HashJoin" not in plan and "SortMergeJoin" not in plan
+
+
 def test_readings_scan_is_pruned(spark, sf001):
     plan = _plan(alerting.window_averages(spark, sf001))
     assert "ReadSchema: struct<value:binary>" in plan

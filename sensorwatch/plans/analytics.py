@@ -7,7 +7,7 @@ from sensorwatch.functions.alerts import decode_alerts
 from sensorwatch.functions.readings import parse_readings
 from sensorwatch.operators import alert_analytics, alert_comparison, quality, sensors, sketches
 from sensorwatch.operators.windows import window_averages
-from sensorwatch.operators.matching import match_rules
+from sensorwatch.operators.matching import match_conditions, match_rules
 from sensorwatch.pipeline import ALERT_COLUMNS, DEFAULT_PREFIX, routed_rules, sensor_alerts
 from sensorwatch.session import run_folder
 from sensorwatch.sources.sinks import quarantine
@@ -124,9 +124,7 @@ def sensor_baseline_anomalies(spark: SparkSession, tables: str) -> DataFrame:
 
 def sensor_alert_prior_readings(spark: SparkSession, tables: str) -> DataFrame:
     """What each sensor last reported before each of its alerts."""
-    matched = match_rules(sensors.averages_with_prior(_readings(spark, tables)), _routed(spark, tables))
-    # several rule rows may say the same of a window
-    alerts = matched.dropDuplicates(["sensor_id", "topic", "code", "message", "window_start"])
+    alerts = match_conditions(sensors.averages_with_prior(_readings(spark, tables)), _routed(spark, tables))
     return alerts.select(
         "sensor_id", "topic", "code", "message", "window_start", "t_avg", "h_avg",
         F.col("prior.event_time").alias("prior_time"),

@@ -37,6 +37,12 @@ def test_readings_behind_alerts_are_not_broadcast(spark, sf001):
     assert "HashJoin" not in plan and "SortMergeJoin" not in plan
 
 
+def test_alerts_with_prior_readings_are_not_compared(spark, sf001):
+    plan = _plan(analytics.sensor_alert_prior_readings(spark, sf001))
+    after_match = plan[: plan.index("BroadcastNestedLoopJoin")]
+    assert "Aggregate" not in after_match and "Exchange" not in after_match
+
+
 def test_readings_scan_is_pruned(spark, sf001):
     plan = _plan(alerting.window_averages(spark, sf001))
     assert "ReadSchema: struct<value:binary>" in plan

@@ -1,11 +1,11 @@
 """Analytics over alerts: daily counts, episodes, emit lag, rule hit rates and
 captured alerts that disagree with the rule routing."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorwatch.functions.time import seconds_between, utc_date
-from sensorwatch.operators.matching import CONDITION, broadcast_if_small, match_rules
+from sensorwatch.operators.matching import CONDITION, broadcast_if_small, match_conditions, match_rules
 from sensorwatch.session import checkpoint_root
 
 WINDOW_SLIDE_SECONDS = 30
@@ -54,10 +54,15 @@ def episodes(
         F.min("window_start").alias("episode_start"),
         F.max("window_start").alias("_last"),
     )
+    return grouped.select(*keys, *_episode(slide_seconds, size_seconds))
+
+
+def _episode(slide_seconds: int = WINDOW_SLIDE_SECONDS, size_seconds: int = WINDOW_SIZE_SECONDS) -> list[Column]:
+    """Start, end and length of the episode from window ``episode_start`` to window ``_last``."""
     between = F.unix_seconds(F.col("_last")) - F.unix_seconds(F.col("episode_start"))
     windows = (between / F.lit(slide_seconds) + 1).cast("long").alias("windows")
     end = F.timestamp_seconds(F.unix_seconds(F.col("_last")) + size_seconds)
-    return grouped.select(*keys, "episode_start", end.alias("episode_end"), windows)
+    return [F.col("episode_start"), end.alias("episode_end"), windows]
 
 
 def numbered_conditions(routed: DataFrame) -> DataFrame:
@@ -91,6 +96,33 @@ def condition_episodes(
     return named.select(*by, *CONDITION, "episode_start", "episode_end", "windows")
 
 
+def sensor_episodes(averages: DataFrame, routed: DataFrame) -> DataFrame:
+    """Episodes per sensor and alert condition, from each sensor's window means.
+
+    Consecutive windows of a sensor that all have the same means, as those
+    around a lone reading do, match a condition all or not at all: the run of
+    windows is the episode.  Only alerts of other windows are sorted to find
+    which follow each other.  The windows are checkpointed, so the readings
+    behind them are read once.
+    """
+    checkpoint_root(averages.sparkSession)
+    of_sensor = Window.partitionBy("sensor_id").orderBy("window_start")
+    step = F.unix_seconds(F.col("window_start")) / F.lit(WINDOW_SLIDE_SECONDS)
+    run, means = Window.partitionBy("sensor_id", "_run"), F.struct("t_avg", "h_avg")
+    runs = averages.withColumn("_run", step - F.row_number().over(of_sensor)).select(
+        "sensor_id", "window_start", "t_avg", "h_avg",
+        F.min("window_start").over(run).alias("episode_start"),
+        F.max("window_start").over(run).alias("_last"),
+        (F.min(means).over(run) == F.max(means).over(run)).alias("_steady"),
+    )
+    runs = runs.where("NOT _steady OR window_start = episode_start").checkpoint()
+
+    steady = match_conditions(runs.where("_steady"), routed).select("sensor_id", *CONDITION, *_episode())
+    conditions = numbered_conditions(routed)
+    matched = match_rules(runs.where("NOT _steady"), with_condition(routed, conditions))
+    return steady.union(condition_episodes(matched, conditions, ("sensor_id",)))
+
+
 def emit_lag(decoded: DataFrame) -> DataFrame:
     """Seconds from window end to emission, per alert topic and code."""
     timed = decoded.where(F.col("window_end").isNotNull() & F.col("emitted_at").isNotNull())

@@ -178,23 +178,20 @@ def hottest_sensors_hourly(spark: SparkSession, tables: str) -> DataFrame:
     return sensors.hottest_sensors(_readings(spark, tables))
 
 
-def _condition_episodes(spark: SparkSession, tables: str, by: tuple[str, ...]) -> DataFrame:
+def alert_episodes(spark: SparkSession, tables: str) -> DataFrame:
+    """Consecutive alert windows of each alert condition merged into episodes."""
     routed = _routed(spark, tables)
     conditions = alert_analytics.numbered_conditions(routed)
-    averages = window_averages(_readings(spark, tables), keys=by)
+    averages = window_averages(_readings(spark, tables))
     matched = match_rules(averages, alert_analytics.with_condition(routed, conditions))
-    return alert_analytics.condition_episodes(matched, conditions, by)
-
-
-def alert_episodes(spark: SparkSession, tables: str) -> DataFrame:
-    """Consecutive alert windows of each alert condition merged into episodes."""
-    return _condition_episodes(spark, tables, ())
+    return alert_analytics.condition_episodes(matched, conditions)
 
 
 def sensor_alert_episodes(spark: SparkSession, tables: str) -> DataFrame:
     """Per sensor, consecutive windows in which it keeps matching one alert
     condition, merged into episodes."""
-    return _condition_episodes(spark, tables, ("sensor_id",))
+    averages = window_averages(_readings(spark, tables), keys=("sensor_id",))
+    return alert_analytics.sensor_episodes(averages, _routed(spark, tables))
 
 
 def alert_emit_lag(spark: SparkSession, tables: str) -> DataFrame:

@@ -48,8 +48,9 @@ WORDS_AT_ONCE = 4096
 
 #: No token of either kind reaches across a space behind a visible character.
 _PLACE = re.compile(r"(?<=\S) ")
-#: Spaces that are no such places.
-_GAP = re.compile(r"(?:^|\s) ")
+#: Spaces that are no such places follow white space, or begin the text.
+_GAPS = [space + " " for space in map(chr, range(0x3001)) if re.match(r"\s", space)]
+_ASCII_GAPS = [gap for gap in _GAPS if gap.isascii()]
 
 # a worker remembers each word as codes: an id, and flags for a common end and for the second tokenizer
 _CLOSED, _SECOND, _BAD = (np.uint32(1 << bit) for bit in (16, 17, 18))
@@ -60,6 +61,14 @@ _NAMES = ["a", "a_closed", "b", "b_closed", "sound"]
 _DESCRIBED = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"]
 
 
+def _words(text: str) -> list[str]:
+    """What lies between the places in ``text`` that no token reaches across."""
+    gaps = _ASCII_GAPS if text.isascii() else _GAPS
+    if text.startswith(" ") or any(gap in text for gap in gaps):
+        return _PLACE.split(text)
+    return text.split(" ")
+
+
 class Tokens(NamedTuple):
     """One tokenizer's ids and whether a common end closes each."""
 
@@ -102,15 +111,15 @@ class Aligner:
                 return None
         return both
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: set[str], last: set[str]) -> None:
         """Encode words, each what lies between two places that no token reaches across.
 
-        Words that end in white space only occur at the end of a text and are
-        encoded alone, the others together.  A word that isn't given back byte
-        by byte has no tokens.
+        Words that end in white space only occur among the ``last`` ones of
+        texts and are encoded alone, the others together.  A word that isn't
+        given back byte by byte has no tokens.
         """
-        loose = [word for word in words if not word or word[-1].isspace()]
-        words = list(set(words).difference(loose)) if loose else words
+        loose = [word for word in last & words if not word or word[-1].isspace()]
+        words = list(words.difference(loose))
         runs = [words[i : i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE)] + [[word] for word in loose]
         while runs:
             some = runs.pop()
@@ -138,9 +147,9 @@ class Aligner:
         Each different word is encoded once, and a text is joined from the
         fragments of its words.
         """
-        split = [[] if text is None else _PLACE.split(text) if _GAP.search(text) else text.split(" ") for text in texts]
+        split = [[] if text is None else _words(text) for text in texts]
         if new := self.known.missing(set(chain.from_iterable(split))):
-            self._learn(new)
+            self._learn(set(new), {words[-1] for words in split if words})
         find = self.known.known.__getitem__
         for words in split:
             codes = np.frombuffer(b"".join(map(find, words)), "<u4")

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -87,3 +88,9 @@ def test_no_documents_give_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     aligned = alignment.align(docs, *alignment.default_tokenizers())
     assert alignment.describe(aligned, alignment.link_counts(aligned)).count() == 0
+
+
+def test_words_are_parted_where_no_token_reaches_across():
+    texts = ["", " ", "a b", " a b", "a  b ", "a\n b", "a　 b c", "é\xa0 b", "a \tb", "a\x1f b", "a b "]
+    for text in texts:
+        assert alignment._words(text) == re.split(r"(?<=\S) ", text)

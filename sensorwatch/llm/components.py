@@ -18,14 +18,16 @@ def components(edges: DataFrame, job: str = "components") -> DataFrame:
     neighbour, a small-star step links the smaller ones; the edges turn into
     one star per component within a logarithmic number of turns.  Each step
     groups by node with partial minima and joins the minimum back, so a node
-    with very many neighbours is split over tasks.
+    with very many neighbours is split over tasks.  The edges are pairs of
+    numbers, so each step stores them in no more files than the cluster has
+    cores, however many partitions it shuffles to.
     """
-    current = stored(
-        edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), job
-    )
+    files = edges.sparkSession.sparkContext.defaultParallelism
+    edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    current = stored(edges.coalesce(files), job)
     state = _fingerprint(current)
     while True:
-        current = stored(_small_star(_large_star(current)), job)
+        current = stored(_small_star(_large_star(current)).coalesce(files), job)
         before, state = state, _fingerprint(current)
         if state == before:
             return current.select(F.col("a").alias("node"), F.col("b").alias("component"))

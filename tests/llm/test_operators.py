@@ -115,6 +115,17 @@ def test_components_of_a_chain_a_star_and_a_loop(spark):
     assert found == {i: 0 for i in range(1, 21)} | {i: 50 for i in range(51, 80)}
 
 
+def test_components_are_stored_in_one_file_a_core_at_most(spark):
+    name, cores = "spark.sql.adaptive.coalescePartitions.enabled", spark.sparkContext.defaultParallelism
+    spark.conf.set(name, "false")
+    try:
+        found = components(spark.range(400).select(F.col("id").alias("a"), (F.col("id") % 7).alias("b")).repartition(3 * cores, "a"))
+    finally:
+        spark.conf.unset(name)
+    assert len(found.inputFiles()) <= cores
+    assert {(r.node, r.component) for r in found.collect()} == {(n, n % 7) for n in range(7, 400)}
+
+
 VECTORS = "vec_id long, embedding array<float>, label int, copies int"
 
 

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from sensorwatch.functions.readings import parse_readings
 from sensorwatch.operators.windows import window_averages
 from sensorwatch.pipeline import alerts_from_averages
-from sensorwatch.plans import analytics, streams
+from sensorwatch.plans import alerting, analytics, streams
 from sensorwatch.sources.rules import load_rules
+from sensorwatch.sources.streams import await_all, read_file_stream
 from sensorwatch.sources.tables import read_records, read_table
+from sensorwatch.streaming import jobs
 from tests.compare import assert_same_rows, spark_frame
 from tests.records import RULE_CELLS, SAMPLE_RULES, T0, reading_value, records_frame
 
@@ -82,3 +84,28 @@ def test_readings_behind_alerts_give_their_means(spark, sf001):
     wrong = means.where("NOT (coalesce(abs(t - t_again), 0) < 1e-9 AND coalesce(abs(h - h_again), 0) < 1e-9)")
     assert wrong.count() == 0
     assert_same_rows(spark_frame(means.select(key)), spark_frame(streams.append_mode_alerts(spark, sf001).select(key).distinct()))
+
+
+def test_sensor_windows_are_written_once_an_update_with_all_their_alerts(spark, tmp_path):
+    # made-up readings in two files: the second takes the first sensor's alert back and gives another one
+    files, out = tmp_path / "records", tmp_path / "out"
+    rules = load_rules(spark.createDataFrame(SAMPLE_RULES + SAMPLE_RULES[:1], RULE_CELLS))
+    updates = [
+        [reading_value(30, 41, 40, 1), reading_value(30, None, 40, 2), reading_value(30, 30, None, 3)],
+        [reading_value(31, 30, 41, 1)],
+    ]
+    for values in updates:
+        records_frame(spark, values).coalesce(1).write.mode("append").parquet(str(files))
+        await_all([jobs.start_sensor_alert_job(read_file_stream(spark, str(files)), rules, str(out), str(tmp_path / "checkpoint"))])
+    # 40 is still too dry by both copies of that rule, 40.5 no longer; 41 is too hot, 35.5 is not; 30 is still too cold
+    found = sorted((r.sensor_id, _seconds(r.window_start), r.code) for r in jobs.final_sensor_alerts(spark, str(out)).collect())
+    assert found == [(s, start, code) for s, codes in (("2", (101, 101)), ("3", (103,))) for start in (0, 30) for code in codes]
+    emitted = jobs.emitted_sensor_alerts(spark, str(out))
+    assert emitted.where("sensor_id = '1'").count() == 6
+    assert spark.read.parquet(str(out / "windows")).count() == 8
+    assert sum(spark.read.parquet(str(f)).count() for f in out.iterdir() if f.name != "rules") == 8  # no row for each alert
+
+
+def test_stream_alerts_per_sensor_equal_the_batch_job(spark, sf001):
+    found = streams.sensor_window_alerts_stream(spark, sf001)
+    assert_same_rows(spark_frame(found), spark_frame(alerting.sensor_window_alerts(spark, sf001).select(found.columns)))

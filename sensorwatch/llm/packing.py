@@ -136,12 +136,13 @@ def _pieces(doc_ids: pa.Array, texts: list[np.ndarray], ends_sentence: np.ndarra
     doc_starts = np.concatenate(([0], doc_ends[:-1]))
     window = np.searchsorted(ends, starts, "right")
     window_starts = np.concatenate(([0], ends[:-1]))
-    raw = memoryview(stream.tobytes())
+    # the pieces lie side by side in the stream, so they share its memory
+    byte_ends = pa.array(np.concatenate(([0], stops)) * stream.itemsize, pa.int32())
     columns = [
         doc_ids.take(pa.array(doc)),
         pa.array(starts - doc_starts[doc]),
         pa.array(stops - starts),
-        pa.array([raw[4 * a : 4 * b] for a, b in zip(starts.tolist(), stops.tolist())], pa.binary()),
+        pa.Array.from_buffers(pa.binary(), len(stops), [None, byte_ends.buffers()[1], pa.py_buffer(stream)]),
         pa.array((doc_ends - doc_starts)[doc]),
         pa.array(window + first_id),
         pa.array(starts - window_starts[window]),

@@ -1,15 +1,17 @@
 """The training-data operators on small made-up rows, odd ones included,
 against brute force, exact round trips or held-out labels."""
 
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from math import ceil, comb
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from sensorwatch.llm import jobs
+from sensorwatch.llm import jobs, packing
 from sensorwatch.llm.components import components
 from sensorwatch.llm.mixing import mix, mix_sources
 from sensorwatch.llm.near_texts import MARGIN, MINIMA, drop_near_duplicates, near_duplicates
@@ -219,6 +221,20 @@ def test_packing_restores_every_document(spark, texts):
         assert [offset for offset, _ in sorted(parts)] == [0, *ends[:-1]] and ends[-1] <= 256
 
 
+def test_packed_tokens_leave_memory():
+    documents = [np.full(1000, 7, "<u4")] * 500
+    ids, ends_sentence = pa.array(range(500)), np.zeros(10, bool)
+    tracemalloc.start()
+    try:
+        for _ in range(3):
+            pieces, _ = packing._pieces(ids, documents, ends_sentence, 2048, 0)
+            assert pieces.column("ids").nbytes > 2_000_000
+            del pieces
+        assert tracemalloc.get_traced_memory()[0] < 1_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_words_are_encoded_like_whole_texts():
     encoder = WordTokenizer(default_tokenizer())
     odd = ["Don't STOP're x²3 ½ a_b __ 12a", "İstanbul ΑΣ", "a<|endoftext|>b", "x\x1cy z\x85q\0w", "can't'll ''s 's", "ǅ ß ẞ!?", "́ é"]

Find decisive sensors in one pass over the readings

Symptom: alert_decisive_sensors shuffled 204 MB for 0.08 GB of input.
Evidence: Readings were parsed and summed twice (67 and 64 MB), each in both of its windows, then dealt by window again to join every alert with every sensor of its window.
Fix: Sum readings by half minute before they are put into windows, deal the sums by window once, and take totals and means without a sensor there, so that the rules let only decisive candidates through.
Effect: at 1 GB of input CPU 897 -> 605 s, shuffle 2.44 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.31 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 403 -> 201 MB; at 6 GB of input CPU 4470 -> 2194 s, shuffle 14.89 -> 6.23 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 1.84 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 503 -> 571 MB; with hot keys, at 1 GB of input CPU 931 -> 561 s, shuffle 2.44 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.31 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 403 -> 201 MB.

@@ -5,14 +5,14 @@ Alerts are compared by condition (topic, code and message) and window.  A
 condition travels as a small number; its texts are joined back at the end.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorwatch.functions.rules import rule_matches
 from sensorwatch.operators.alert_analytics import CONDITION, numbered_conditions, with_condition
 from sensorwatch.operators.matching import match_rules
 from sensorwatch.operators.sensors import dedup_readings
-from sensorwatch.operators.windows import sliding_windows, window_averages
+from sensorwatch.operators.windows import WINDOW_SLIDE, sliding_windows, window_averages
 from sensorwatch.schemas import RULE_BOUND_COLUMNS
 
 WINDOW = ["window_start", "window_end"]
@@ -133,26 +133,33 @@ def rule_change_impact(averages: DataFrame, versions: DataFrame, present: DataFr
 def decisive_sensors(readings: DataFrame, routed: DataFrame) -> DataFrame:
     """Sensors without whose readings an alert's window would not have matched.
 
-    Sums per sensor and window give the means without a sensor by subtraction,
-    so the readings are aggregated once.  Readings without a sensor id count
-    in every mean and are never named.
+    Sums per sensor and window give the means without a sensor by subtraction.
+    They are dealt by window once, where a window's totals are taken as well and
+    both pairs of means meet the rules, so that only sensors that matter leave.
+    Readings without a sensor id count in every mean and are never named.
     """
     conditions = numbered_conditions(routed)
     numbered = with_condition(routed, conditions)
     sums = {"t_sum": F.sum("temperature"), "t_n": F.count("temperature"), "h_sum": F.sum("humidity"), "h_n": F.count("humidity")}
-    per_sensor = (
-        sliding_windows(readings.where(F.col("event_time").isNotNull()))
-        .groupBy("sensor_id", *WINDOW)
-        .agg(F.count(F.lit(1)).alias("readings"), *[F.coalesce(c, F.lit(0)).alias(name) for name, c in sums.items()])
+    # readings between two window starts lie in the same windows
+    timed = readings.where(F.col("event_time").isNotNull())
+    slots = timed.withColumn("event_time", F.window("event_time", WINDOW_SLIDE)["start"]).groupBy("sensor_id", "event_time").agg(
+        F.count(F.lit(1)).alias("readings"), *[F.coalesce(c, F.lit(0)).alias(name) for name, c in sums.items()]
     )
-    totals = per_sensor.groupBy(*WINDOW).agg(*[F.sum(name).alias(f"all_{name}") for name in sums])
-    totals = totals.withColumns({f"{m}_avg": F.try_divide(f"all_{m}_sum", f"all_{m}_n") for m in "th"})
-    alerts = match_rules(totals, numbered).select("condition", *totals.columns).distinct()
+    by_window = sliding_windows(slots).repartition(*WINDOW)
+    per_sensor = by_window.groupBy("sensor_id", *WINDOW).agg(*[F.sum(c).alias(c) for c in ["readings", *sums]])
 
+    totals = {f"all_{name}": F.sum(name).over(Window.partitionBy(*WINDOW)) for name in sums}
+    averages = {f"{m}_avg": F.try_divide(f"all_{m}_sum", f"all_{m}_n") for m in "th"}
     without = {f"{m}_avg_without": F.try_divide(F.col(f"all_{m}_sum") - F.col(f"{m}_sum"), F.col(f"all_{m}_n") - F.col(f"{m}_n")) for m in "th"}
-    named = alerts.join(per_sensor.where("sensor_id IS NOT NULL"), WINDOW).withColumns(without)
+    named = per_sensor.withColumns(totals).where("sensor_id IS NOT NULL").withColumns(averages | without)
+    named = named.select(*WINDOW, "sensor_id", "readings", *MEANS, *without)
+    means_without = [F.col(c) for c in without]
+    missed = match_rules(named, numbered).where(~rule_matches(*means_without)).select("condition", *named.columns).distinct()
+
+    # another rule of the same condition may still match
     bounds = F.struct(*RULE_BOUND_COLUMNS, "uses_humidity", "uses_temperature")
     ranges = numbered.groupBy("condition").agg(F.collect_set(bounds).alias("ranges"))
-    still = F.exists("ranges", lambda rule: rule_matches(F.col("t_avg_without"), F.col("h_avg_without"), rule.getField))
-    decisive = named.join(ranges, "condition").where(~still).join(conditions, "condition")
+    still = F.exists("ranges", lambda rule: rule_matches(*means_without, rule.getField))
+    decisive = missed.join(ranges, "condition").where(~still).join(conditions, "condition")
     return decisive.select(*WINDOW, "code", "message", "topic", "sensor_id", "readings", *MEANS, *without)

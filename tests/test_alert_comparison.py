@@ -62,6 +62,21 @@ def test_impossible_reading_is_the_cause(spark, routed):
     assert _starts(decisive, "sensor_id", "t_avg_without") == {(-30, "1", 35.0), (0, "1", 35.0)}
 
 
+def test_sensor_is_not_decisive_if_another_rule_of_the_alert_matches(spark):
+    values = [reading_value(5, 50, 50, 1), reading_value(6, 34, 50, 2), reading_value(7, 42, None, None), reading_value(8, None, 50, 3)]
+    readings = parse_readings(records_frame(spark, values))
+    hot, warm = ("1", "", "", "40", "45", "7", "Warm"), ("2", "", "", "30", "39", "7", "Warm")  # without sensor 1 the mean is 38
+    for rules, wanted in (([hot, hot], {(s, x, m) for s in (-30, 0) for x, m in (("1", 38.0), ("2", 46.0))}), ([hot, warm], {(-30, "2", 46.0), (0, "2", 46.0)})):
+        rows = alert_comparison.decisive_sensors(readings, routed_rules(load_rules(spark.createDataFrame(rules, RULE_CELLS)))).collect()
+        assert len(rows) == len(wanted) and _starts(rows, "sensor_id", "t_avg_without") == wanted
+
+
+def test_decisive_sensors_read_and_deal_readings_once(spark, sf001):
+    plan = analytics.alert_decisive_sensors(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("sensor_records.parquet") == 1
+    assert plan.count("Exchange hashpartitioning(window_start") == 1
+
+
 def test_nothing_to_compare(spark, routed):
     readings = parse_readings(records_frame(spark, []))
     assert alert_comparison.audit(readings, routed).isEmpty()
